@@ -26,3 +26,19 @@ def round_half_up(c: Column | str, digits: int) -> Column:
     """Round to ``digits`` decimals, ties away from zero."""
     scale = float(10**digits)
     return F.round(_col(c).cast("double") * scale, 0) / scale + F.lit(0.0)
+
+
+def exact_decimal(c: Column | str, scale: int = 10) -> Column:
+    """The value as a decimal, so that sums and means of figures written with a
+    few decimals are exact and a true tie rounds by the rule, not by binary error."""
+    return _col(c).cast(f"decimal(38,{scale})")
+
+
+def round_decimal_half_up(c: Column | str, digits: int) -> Column:
+    """Round a decimal half away from zero, returned as a double."""
+    return F.round(_col(c), digits).cast("double") + F.lit(0.0)
+
+
+def round_decimal_half_even(c: Column | str, digits: int) -> Column:
+    """Round a decimal half to even, returned as a double."""
+    return F.bround(_col(c), digits).cast("double") + F.lit(0.0)

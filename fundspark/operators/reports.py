@@ -14,7 +14,13 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundspark.functions import round_half_even, round_half_up
+from fundspark.functions import (
+    exact_decimal,
+    round_decimal_half_even,
+    round_decimal_half_up,
+    round_half_even,
+    round_half_up,
+)
 from fundspark.operators.timeseries import cumulative_growth, rebase_series
 
 PURCHASE_TYPES = ("Sip", "Lumpsum")
@@ -60,7 +66,7 @@ def recent_monthly_nav(
     recent = nav.where(F.col("nav_date") >= F.lit(cutoff))
     named = recent.join(funds.select("amfi_code", "scheme_name"), "amfi_code")
     out = named.groupBy("amfi_code", "scheme_name", F.date_format("nav_date", "yyyy-MM").alias("month"))
-    return out.agg(round_half_up(F.avg("nav"), 4).alias("avg_nav"))
+    return out.agg(round_decimal_half_up(F.avg(exact_decimal("nav")), 4).alias("avg_nav"))
 
 
 def sip_by_year(sip: DataFrame) -> DataFrame:
@@ -68,7 +74,7 @@ def sip_by_year(sip: DataFrame) -> DataFrame:
     out = sip.groupBy(F.date_format("month", "yyyy").alias("year"))
     return out.agg(
         F.sum("sip_inflow_crore").alias("total_sip_inflow_crore"),
-        round_half_up(F.avg("yoy_growth_pct"), 2).alias("avg_yoy_growth_pct"),
+        round_decimal_half_up(F.avg(exact_decimal("yoy_growth_pct")), 2).alias("avg_yoy_growth_pct"),
     )
 
 
@@ -138,8 +144,8 @@ def sector_exposure(holdings: DataFrame) -> DataFrame:
     """Per sector: distinct funds, mean holding weight and total market value."""
     out = holdings.groupBy("sector").agg(
         F.count_distinct("amfi_code").alias("num_funds_holding"),
-        round_half_up(F.avg("weight_pct"), 2).alias("avg_weight_pct"),
-        round_half_up(F.sum("market_value_cr"), 0).alias("total_market_value_cr"),
+        round_decimal_half_up(F.avg(exact_decimal("weight_pct")), 2).alias("avg_weight_pct"),
+        round_decimal_half_up(F.sum(exact_decimal("market_value_cr")), 0).alias("total_market_value_cr"),
     )
     return out.orderBy(F.desc_nulls_last("total_market_value_cr"))
 
@@ -284,7 +290,8 @@ def kpi_summary(
 ) -> DataFrame:
     """One row of headline figures. Every AUM snapshot dated in ``year`` adds up."""
     base = aum.agg(
-        round_half_even(F.sum(F.when(F.year("date") == year, F.col("aum_lakh_crore"))), 1)
+        round_decimal_half_even(
+            F.sum(F.when(F.year("date") == year, exact_decimal("aum_lakh_crore"))), 1)
         .alias("total_aum_lakh_crore")
     )
     return base.select(
