@@ -3,7 +3,7 @@
 A published table is a folder of immutable versions plus a commit log:
 
     <root>/<name>/v=<version>/...        data files of one complete write
-    <root>/<name>/_commits/<version>/    written only after that write finished
+    <root>/<name>/commits/<version>/    written only after that write finished
 
 Readers take the newest committed version, so a new version replaces the old
 one only once it is complete, a failed write leaves the previous contents in
@@ -66,7 +66,7 @@ def commit(spark: SparkSession, root: str, name: str, version: str, fmt: str = "
         [(version, fmt, dt.datetime.now(dt.timezone.utc).isoformat())],
         "version string, format string, committed_at string",
     )
-    record.coalesce(1).write.json(f"{table_root(root, name)}/_commits/{version}")
+    record.coalesce(1).write.json(f"{table_root(root, name)}/commits/{version}")
 
 
 def publish(
@@ -87,7 +87,7 @@ def latest_version(spark: SparkSession, root: str, name: str) -> tuple[str, str]
     """``(version, format)`` of the newest committed version, or None if there is none."""
     try:
         commits = spark.read.schema("version string, format string, committed_at string").json(
-            f"{table_root(root, name)}/_commits"
+            f"{table_root(root, name)}/commits"
         )
         row = commits.agg(F.max_by(F.struct("version", "format"), "version").alias("v")).first()
     except AnalysisException:
