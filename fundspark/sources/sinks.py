@@ -86,7 +86,8 @@ def publish(
 def latest_version(spark: SparkSession, root: str, name: str) -> tuple[str, str] | None:
     """``(version, format)`` of the newest committed version, or None if there is none."""
     try:
-        commits = spark.read.schema("version string, format string, committed_at string").json(
+        commits = spark.read.schema("version string, format string, committed_at string").option(
+            "recursiveFileLookup", "true").json(
             f"{table_root(root, name)}/commits"
         )
         row = commits.agg(F.max_by(F.struct("version", "format"), "version").alias("v")).first()

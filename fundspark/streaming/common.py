@@ -38,7 +38,8 @@ class BatchLog:
 
     def _records(self) -> DataFrame | None:
         try:
-            return self.spark.read.schema(_LOG_SCHEMA).json(f"{self.root}/commits")
+            return self.spark.read.schema(_LOG_SCHEMA).option("recursiveFileLookup", "true").json(
+                f"{self.root}/commits")
         except AnalysisException:
             return None
 
