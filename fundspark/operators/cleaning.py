@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fundspark.functions import (
     parse_date,
@@ -24,6 +25,16 @@ from fundspark.functions import (
 )
 from fundspark.operators.timeseries import daily_returns, fill_business_days
 
+_FIXED_WIDTH = (T.NumericType, T.DateType, T.TimestampType, T.TimestampNTZType, T.BooleanType)
+
+
+
+def _fixed_width(t: T.DataType) -> bool:
+    if isinstance(t, T.DecimalType):
+        return t.precision <= 18
+    return isinstance(t, _FIXED_WIDTH)
+
+
 KNOWN_TRANSACTION_TYPES = ("Sip", "Lumpsum", "Redemption")
 
 # The ten supplied metrics of scheme performance that are parsed as numbers.
@@ -50,12 +61,20 @@ def dedup_rows(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
 def dedup_keep_first(df: DataFrame, keys: Sequence[str], order_by: str) -> DataFrame:
     """Keep, per key, the row with the smallest ``order_by`` (source order).
 
-    Written as ``min_by`` over a struct of the other columns so that the
-    reduction is partial (combined before the shuffle): a key repeated many
-    times never gathers in a single task. Null keys form their own group.
+    Written as ``min_by`` so that the reduction is partial (combined before the
+    shuffle): a key repeated many times never gathers in a single task. When
+    every other column has a fixed width, each gets its own ``min_by``, whose
+    buffer fits a hash aggregate; otherwise one ``min_by`` over a struct of
+    them keeps the row whole. ``order_by`` must be unique per row. Null keys
+    form their own group.
     """
     others = [c for c in df.columns if c not in keys]
-    picked = F.min_by(F.struct(*[F.col(c) for c in others]), F.col(order_by)).alias("_row")
+    fixed = all(_fixed_width(df.schema[c].dataType) for c in others)
+    order = F.col(order_by)
+    if fixed:
+        out = df.groupBy(*keys).agg(*[F.min_by(F.col(c), order).alias(c) for c in others])
+        return out.select(*df.columns)
+    picked = F.min_by(F.struct(*[F.col(c) for c in others]), order).alias("_row")
     out = df.groupBy(*keys).agg(picked)
     return out.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in others]).select(*df.columns)
 

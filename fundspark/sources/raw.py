@@ -77,6 +77,31 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+# Raw tables whose lines carry their source position (``line_no``), so their
+# rows may be spread over tasks in any order.
+LINE_TABLES = frozenset({"nav_quotes", "index_closes", "investor_trades"})
+
+
+def spread_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer tasks than the cluster has cores.
+
+    A file written as one row group is read by one task, so the text parsing
+    behind it would run on one core. Such a scan is redistributed round-robin
+    over ``defaultParallelism`` tasks. A large input already splits into many
+    more tasks than cores and is returned unchanged, so at scale this adds no
+    shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read raw table ``name`` from ``data_dir`` with its declared schema."""
-    return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Read raw table ``name`` from ``data_dir`` with its declared schema.
+
+    Tables of numbered lines are spread over the cores when the files give
+    too few tasks (see ``spread_scan``).
+    """
+    df = spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return spread_scan(df) if name in LINE_TABLES else df
