@@ -39,12 +39,17 @@ def fill_business_days(
     day before the next one with ``sequence``: no calendar cross product.
     """
     end = end_date if end_date is not None else df.agg(F.max(date)).scalar()
-    w = Window.partitionBy(key).orderBy(date)
-    obs = df.where(_weekday(F.col(date))).withColumn("_max", end)
-    obs = obs.withColumn("_end", last_weekday_on_or_before(F.col("_max")))
-    obs = obs.where(F.col(date) <= F.col("_end"))
-    obs = obs.withColumn("_stop", F.coalesce(F.date_sub(F.lead(date).over(w), 1), F.col("_end")))
-    filled = obs.select(key, F.explode(F.sequence(F.col(date), F.col("_stop"))).alias(date), value)
+    d = F.col(date)
+    stop_at = last_weekday_on_or_before(end)
+    fills = _weekday(d) & (d <= stop_at)
+    # The next filling observation after each row: a running minimum in
+    # reverse date order (linear, unlike an unbounded-following frame). The
+    # filter comes after the window, so nothing is pushed below the input's
+    # own shuffle, and the subquery for the end date reuses that shuffle.
+    later = Window.partitionBy(key).orderBy(d.desc()).rowsBetween(Window.unboundedPreceding, -1)
+    obs = df.withColumn("_next", F.min(F.when(fills, d)).over(later)).where(fills)
+    obs = obs.withColumn("_stop", F.coalesce(F.date_sub("_next", 1), stop_at))
+    filled = obs.select(key, F.explode(F.sequence(d, F.col("_stop"))).alias(date), value)
     return filled.where(_weekday(F.col(date)))
 
 

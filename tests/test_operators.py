@@ -114,3 +114,20 @@ def test_approx_quantiles_have_bounded_rank_error(spark, mid_dir):
             lo, hi = np.searchsorted(vals, v, "left"), np.searchsorted(vals, v, "right")
             target = p * n
             assert lo - 1 - n / 10000 <= target <= hi + 1 + n / 10000
+
+
+def test_xirr_batch_equals_one_series_at_a_time():
+    from fundspark.operators.investors import xirr_batch
+
+    rng = np.random.default_rng(11)
+    days, amounts = [], []
+    for i in range(200):
+        k = int(rng.integers(1, 12))
+        d = np.sort(rng.choice(900, size=k, replace=False)).astype(float)
+        days.append(d - d[0])
+        a = rng.normal(0, 1000, size=k)
+        amounts.append(np.abs(a) if i % 9 == 0 else a)
+    batch = xirr_batch(days, amounts)
+    single = np.array([np.nan if (x := _xirr_one(d, a)) is None else x for d, a in zip(days, amounts)])
+    assert np.array_equal(np.isnan(batch), np.isnan(single))
+    assert np.allclose(batch[~np.isnan(batch)], single[~np.isnan(single)], rtol=0, atol=1e-9)
