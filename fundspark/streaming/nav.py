@@ -1,22 +1,65 @@
 """Keep the clean price table current as raw price lines arrive.
 
 Raw lines land as Parquet files in a folder. Each micro-batch appends its
-lines to the line log and republishes the clean table from all lines seen so
-far, so late lines for earlier dates win the keep-first rule or fill gaps
-exactly as in the batch cleaner, and a fund's later filled prices and returns
-follow.
+lines to the line log and recleans only the funds it touches, from all of
+their lines seen so far, so late lines for earlier dates win the keep-first
+rule or fill gaps exactly as in the batch cleaner. Every series ends at the
+last weekday on or before the latest surviving price date of all funds,
+kept as a small per-fund table of last price dates. Untouched funds keep
+their rows, cut or carried flat to that end: an untouched fund's own prices
+never lie beyond it, so its carried rows are exactly the batch result.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fundspark.operators.cleaning import clean_nav
+from fundspark.functions.text import strip
+from fundspark.operators.cleaning import clean_nav, select_nav_prices
+from fundspark.operators.timeseries import last_weekday_on_or_before
 from fundspark.sources import sinks
 from fundspark.sources.raw import RAW_SCHEMAS
 from fundspark.streaming.common import BatchLog, run_stream
 
 CLEAN_TABLE = "clean_nav"
+ENDS_TABLE = "nav_price_ends"
+CLEAN_SCHEMA = "amfi_code string, nav_date date, nav double, daily_return_pct double"
+ENDS_SCHEMA = "amfi_code string, last_price_date date"
+
+
+def carry_to(clean: DataFrame, end: F.Column) -> DataFrame:
+    """Clean series cut at, or carried flat up to, the last weekday on or
+    before ``end`` (carried rows repeat the last price with a zero return)."""
+    stop = last_weekday_on_or_before(end)
+    kept = clean.where(F.col("nav_date") <= stop)
+    last = clean.groupBy("amfi_code").agg(F.max_by("nav", "nav_date").alias("nav"),
+                                         F.max("nav_date").alias("_last"))
+    tail = last.where(F.col("_last") < stop).select(
+        "amfi_code", F.explode(F.sequence(F.date_add("_last", 1), stop)).alias("nav_date"), "nav")
+    tail = tail.where(F.dayofweek("nav_date").between(2, 6)).withColumn(
+        "daily_return_pct", F.lit(0.0))
+    return kept.unionByName(tail)
+
+
+def update_clean_nav(spark: SparkSession, lines: DataFrame, batch: DataFrame, state_root: str) -> None:
+    """Fold one batch of raw lines (already in ``lines``) into the state."""
+    touched = batch.select(strip("amfi_code").alias("amfi_code")).distinct()
+    mine = lines.join(touched, strip(lines["amfi_code"]).eqNullSafe(touched["amfi_code"]), "left_semi")
+    fresh_ends = select_nav_prices(mine).groupBy("amfi_code").agg(F.max("date").alias("last_price_date"))
+    old_ends = sinks.read_published(spark, state_root, ENDS_TABLE, schema=ENDS_SCHEMA)
+    ends = fresh_ends if old_ends is None else old_ends.join(
+        touched, old_ends["amfi_code"].eqNullSafe(touched["amfi_code"]), "left_anti").unionByName(fresh_ends)
+    ends_version = sinks.stage(ends, state_root, ENDS_TABLE)
+    ends = spark.read.schema(ENDS_SCHEMA).parquet(sinks.version_path(state_root, ENDS_TABLE, ends_version))
+    end = ends.agg(F.max("last_price_date")).scalar()
+    fresh = clean_nav(mine, end_date=end)
+    old = sinks.read_published(spark, state_root, CLEAN_TABLE, schema=CLEAN_SCHEMA)
+    if old is not None:
+        others = old.join(touched, old["amfi_code"].eqNullSafe(touched["amfi_code"]), "left_anti")
+        fresh = carry_to(others, end).unionByName(fresh)
+    sinks.publish(fresh, state_root, CLEAN_TABLE)
+    sinks.commit(spark, state_root, ENDS_TABLE, ends_version)
 
 
 def start_clean_nav_stream(
@@ -32,12 +75,11 @@ def start_clean_nav_stream(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         lines.append(batch, batch_id)
-        clean = clean_nav(lines.read(RAW_SCHEMAS["nav_quotes"]))
-        sinks.publish(clean, state_root, CLEAN_TABLE)
+        update_clean_nav(spark, lines.read(RAW_SCHEMAS["nav_quotes"]), batch, state_root)
 
     return run_stream(source, process, f"{state_root}/checkpoints/clean_nav", available_now)
 
 
 def read_clean_nav(spark: SparkSession, state_root: str) -> DataFrame | None:
     """The maintained clean price table."""
-    return sinks.read_published(spark, state_root, CLEAN_TABLE)
+    return sinks.read_published(spark, state_root, CLEAN_TABLE, schema=CLEAN_SCHEMA)

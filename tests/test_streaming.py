@@ -56,6 +56,18 @@ def test_clean_nav_stream_matches_batch(spark, scratch):
     _land(spark, second, schema, landing, 2)
     start_clean_nav_stream(spark, landing, state, max_files_per_trigger=1).awaitTermination()
     _same(read_clean_nav(spark, state), clean_nav(spark.createDataFrame(first + second, schema)))
+    # An earlier line for B's last date arrives late with a zero price: B loses
+    # that date, the common end moves back, and untouched funds are cut to it.
+    third = [(0, "B", "2024-01-09", "0"), (10, "D", "2024-01-02", "3")]
+    _land(spark, third, schema, landing, 3)
+    start_clean_nav_stream(spark, landing, state, max_files_per_trigger=1).awaitTermination()
+    _same(read_clean_nav(spark, state), clean_nav(spark.createDataFrame(first + second + third, schema)))
+    # A later date for one fund carries every other fund flat to it.
+    fourth = [(11, "D", "2024-01-17", "4")]
+    _land(spark, fourth, schema, landing, 4)
+    start_clean_nav_stream(spark, landing, state, max_files_per_trigger=1).awaitTermination()
+    everything = first + second + third + fourth
+    _same(read_clean_nav(spark, state), clean_nav(spark.createDataFrame(everything, schema)))
 
 
 def _trade(line, inv, day, code, kind, amount):
