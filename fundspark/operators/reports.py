@@ -206,7 +206,8 @@ def sip_amount_box_stats(tx: DataFrame) -> DataFrame:
     Quartiles use linear interpolation. The exact percentile keeps a count per
     distinct amount, so its state is bounded by the distinct (whole-rupee)
     amounts of a group, not by its rows. Whiskers and outliers need the
-    quartiles, which are one row per age group and go back to the rows by broadcast.
+    quartiles, which are one row per age group and go back to the rows by a join
+    that adaptive execution broadcasts once it has measured them.
     """
     sip = tx.where((F.col("transaction_type") == "Sip") & F.col("age_group").isNotNull())
     sip = sip.select("age_group", F.col("amount_inr").cast("double").alias("a"))
@@ -217,7 +218,7 @@ def sip_amount_box_stats(tx: DataFrame) -> DataFrame:
         "age_group",
         F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"),
     ).withColumn("iqr", F.col("q3") - F.col("q1"))
-    rows = sip.join(F.broadcast(q), "age_group")
+    rows = sip.join(q, "age_group")
     lo_fence = F.col("q1") - 1.5 * F.col("iqr")
     hi_fence = F.col("q3") + 1.5 * F.col("iqr")
     # No amount lies between a fence and its whisker, so a row is outside the
