@@ -103,9 +103,9 @@ def run_star_schema_load(spark: SparkSession, data_dir: str, warehouse: str) ->
         version = sinks.stage(df, warehouse, name)
         staged[name] = (version, spark.read.parquet(sinks.version_path(warehouse, name, version)))
     summary = load_summary({n: v[1] for n, v in staged.items()})
-    verdict = {r["table_name"]: r["loaded"] for r in summary.select("table_name", "loaded").collect()}
+    passed = {r["table_name"]: r["loaded"] for r in summary.select("table_name", "loaded").collect()}
     for name, (version, _) in staged.items():
-        if verdict[name]:
+        if passed[name]:
             sinks.commit(spark, warehouse, name, version)
     codes = staged["dim_fund"][1].select("amfi_code").distinct()
     orphans = None
