@@ -15,3 +15,11 @@ Subpackages:
 """
 
 __version__ = "0.1.0"
+
+import sys
+
+from pyspark import cloudpickle
+
+# Functions that run inside tasks travel to the workers with their code, so a
+# cluster needs no copy of this package on its workers.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
