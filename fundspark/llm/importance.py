@@ -98,6 +98,8 @@ def gumbel_noise(key: Column, seed: int) -> Column:
 
 def best_cut(weights: np.ndarray, good: np.ndarray) -> float:
     """The weight from which on texts are taken for good with the fewest errors, both kinds alike."""
+    if not weights.size:
+        return -np.inf
     order = np.argsort(weights, kind="stable")
     good = good[order]
     missed = np.concatenate([[0], np.cumsum(good)]) / max(1, good.sum())
