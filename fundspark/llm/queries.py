@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 
 from fundspark.llm.decontaminate import find_contamination
 from fundspark.llm.importance import sample_by_importance
+from fundspark.llm.licenses import scan_licenses
 from fundspark.llm.packing import pack
 from fundspark.llm.simhash import near_duplicates
 from fundspark.llm.tokens import token_pieces, word_token_ids
+from fundspark.llm.winnowing import likeness, winnow, with_next
 
 SEQUENCE_TOKENS = 2048
 
@@ -68,3 +70,40 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         (F.size("spans") > 0).alias("contaminated"),
     )
+
+
+def winnowed_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of each document and of an edited copy, and how alike they are.
+
+    The edited copy has its last third replaced by the beginning of the next
+    document by descending id, after the last one the first.
+    """
+    documents = table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+
+    def hashes(text):
+        return F.transform(winnow(text), lambda kept: kept["hash"])
+
+    def written(fingerprint):
+        return F.array_join(F.transform(fingerprint, lambda h: F.lpad(F.lower(F.hex(h)), 8, "0")), "")
+
+    marked = with_next(documents.withColumn("marks", hashes(F.col("text"))), "doc_id", "text", "marks")
+    length = F.length("text")
+    third = F.floor(length / 3).cast("int")
+    edited = F.concat(F.substring("text", F.lit(1), length - third), F.substring("next_text", F.lit(1), third))
+    marked = marked.select("doc_id", length.cast("bigint").alias("n_chars"), "marks", "next_marks", edited.alias("edited"))
+    marked = marked.withColumn("edited_marks", hashes(F.col("edited")))
+    return marked.select(
+        "doc_id",
+        "n_chars",
+        F.sha2("edited", 256).alias("edited_sha256"),
+        written("marks").alias("fingerprint"),
+        written("edited_marks").alias("edited_fingerprint"),
+        likeness(F.col("marks"), F.col("edited_marks")).alias("near_edited"),
+        likeness(F.col("marks"), F.col("next_marks")).alias("near_next"),
+    )
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document names, and where."""
+    found = scan_licenses(table(spark, data_dir, "documents"))
+    return found.withColumns({c: F.array_join(c, ",") for c in ("base_labels", "labels")})
