@@ -16,6 +16,7 @@ from fundspark.llm.decontaminate import find_contamination
 from fundspark.llm.importance import sample_by_importance
 from fundspark.llm.licenses import scan_licenses
 from fundspark.llm.packing import pack
+from fundspark.llm.ppm import score_documents
 from fundspark.llm.simhash import near_duplicates
 from fundspark.llm.tokens import token_pieces, word_token_ids
 from fundspark.llm.winnowing import likeness, winnow, with_next
@@ -107,3 +108,9 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that each document names, and where."""
     found = scan_licenses(table(spark, data_dir, "documents"))
     return found.withColumns({c: F.array_join(c, ",") for c in ("base_labels", "labels")})
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Code lengths of all documents, learnt from nine tenths of them."""
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 10 == 0
+    return score_documents(table(spark, data_dir, "documents"), held_out, F.col("lang"))
