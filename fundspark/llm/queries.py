@@ -8,6 +8,7 @@ operator did to it.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +18,10 @@ from fundspark.llm.importance import sample_by_importance
 from fundspark.llm.licenses import scan_licenses
 from fundspark.llm.packing import pack
 from fundspark.llm.ppm import score_documents
+from fundspark.llm.shards import write_shards
 from fundspark.llm.simhash import near_duplicates
 from fundspark.llm.tokens import token_pieces, word_token_ids
+from fundspark.llm.url_filter import filter_urls
 from fundspark.llm.winnowing import likeness, winnow, with_next
 
 SEQUENCE_TOKENS = 2048
@@ -114,3 +117,16 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Code lengths of all documents, learnt from nine tenths of them."""
     held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 10 == 0
     return score_documents(table(spark, data_dir, "documents"), held_out, F.col("lang"))
+
+
+def training_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as token sequences in training order, written to a new folder of binary shards."""
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return write_shards(table(spark, data_dir, "documents"), f"{folder.rstrip('/')}/shards-{uuid.uuid4().hex}", ranks)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's address is allowed, and by which rule."""
+    pages = table(spark, data_dir, "pages").select("page_id", "url")
+    return filter_urls(pages).select("page_id", "host", "path", "rule", "verdict", "blocked")
