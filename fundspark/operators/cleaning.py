@@ -214,10 +214,10 @@ TRADE_COLUMNS = (
 
 def clean_transactions(raw: DataFrame) -> DataFrame:
     """Clean investor trades: parse, normalise type, tier and KYC text, keep
-    amounts > 0 (stored whole), and drop exact repeats. Rows with a null date
+    amounts > 0 (stored whole; ones too large for that are no amounts), and drop exact repeats. Rows with a null date
     and unknown types stay."""
     parsed = parse_trades(raw).where(F.col("amount_inr") > 0)
-    parsed = parsed.withColumn("amount_inr", F.col("amount_inr").cast("bigint"))
+    parsed = parsed.withColumn("amount_inr", F.col("amount_inr").try_cast("bigint")).where("amount_inr is not null")
     return dedup_rows(parsed, TRADE_COLUMNS)
 
 

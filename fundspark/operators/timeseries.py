@@ -69,7 +69,7 @@ def daily_returns(
     with a null date get a null return and are nobody's previous row.
     ``digits`` rounds half to even (the stored return uses 6).
     """
-    w = Window.partitionBy(key, F.col(date).isNull()).orderBy(date)
+    w = Window.partitionBy(key).orderBy(F.col(date).asc_nulls_last())
     prev = F.lag(value).over(w)
     ret = F.when(F.col(date).isNotNull(), F.try_divide(F.col(value), prev) - 1)
     if digits is not None:

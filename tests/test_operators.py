@@ -131,3 +131,31 @@ def test_xirr_batch_equals_one_series_at_a_time():
     single = np.array([np.nan if (x := _xirr_one(d, a)) is None else x for d, a in zip(days, amounts)])
     assert np.array_equal(np.isnan(batch), np.isnan(single))
     assert np.allclose(batch[~np.isnan(batch)], single[~np.isnan(single)], rtol=0, atol=1e-9)
+
+
+def test_row_ids_of_rows_without_a_bucket_key(spark):
+    rows = spark.createDataFrame([("a", 1), (None, 2), (None, 3), ("b", 4)], "k string, v int")
+    ids = sorted(r.id for r in with_row_ids(rows, ["k"], ["v"]).collect())
+    assert ids == [1, 2, 3, 4]
+
+
+def test_rates_of_short_holdings():
+    from fundspark.operators.investors import xirr_batch
+
+    days = [[0, 1], [0, 7], [0, 1], [0, 365], [0, 10]]
+    amounts = [[-100, 105], [-100, 140], [-100, 94], [-100, 110], [-100, -5]]
+    found = xirr_batch(days, amounts)
+    expected = [1.05**365 - 1, 1.4 ** (365 / 7) - 1, 0.94**365 - 1, 0.1]
+    assert all(abs(a - b) <= 1e-6 * (1 + abs(b)) for a, b in zip(found[:4], expected))
+    assert found[4] != found[4]
+
+
+def test_an_amount_too_large_to_store_is_dropped(spark):
+    from fundspark.operators.cleaning import clean_transactions
+    from fundspark.sources.raw import RAW_SCHEMAS
+
+    # Made up for the test.
+    schema = spark.createDataFrame([], RAW_SCHEMAS["investor_trades"]).schema
+    given = [{"line_no": i, "amount_inr": amount} for i, amount in enumerate(["1e30", "500"])]
+    rows = [tuple(values.get(field.name) for field in schema) for values in given]
+    assert [r.amount_inr for r in clean_transactions(spark.createDataFrame(rows, schema)).collect()] == [500]
