@@ -9,19 +9,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundspark.operators.cleaning import clean_nav
 from fundspark.operators import metrics as M
 from fundspark.operators import scoring as S
 from fundspark.plans.inputs import Inputs
+from fundspark.sources.sinks import publish_and_read
 
 
 def clean_nav_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean, gap-filled business-day prices with stored daily returns."""
-    return Inputs(spark, data_dir).nav
+    return publish_and_read(clean_nav(Inputs(spark, data_dir).raw("nav_quotes")), "clean_nav_history")
 
 
 def clean_index_closes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean index closes with stored daily returns (no gap fill)."""
-    return Inputs(spark, data_dir).indices
+    return publish_and_read(Inputs(spark, data_dir).indices, "clean_index_closes")
 
 
 def sharpe_ratio(spark: SparkSession, data_dir: str) -> DataFrame:

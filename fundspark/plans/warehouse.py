@@ -74,8 +74,8 @@ def load_summary(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def load_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validation summary of the ten cleaned tables against the star-schema constraints."""
-    return load_summary(star_tables(Inputs(spark, data_dir)))
+    """Load the ten star tables into the shared folder; the report says which were loaded."""
+    return run_star_schema_load(spark, data_dir, f"{sinks.published_root(spark)}/star")
 
 
 def _with_ids(name: str, df: DataFrame) -> DataFrame:
@@ -152,8 +152,8 @@ def _counts(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def export_dashboard_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row count of each of the eleven dashboard tables."""
-    return _counts(dashboard_tables(Inputs(spark, data_dir)))
+    """Write the eleven dashboard tables to the shared folder and count their rows."""
+    return run_dashboard_export(spark, data_dir, f"{sinks.published_root(spark)}/dashboard")
 
 
 def run_dashboard_export(spark: SparkSession, data_dir: str, out_root: str) -> DataFrame:
@@ -167,7 +167,8 @@ def run_dashboard_export(spark: SparkSession, data_dir: str, out_root: str) -> D
 
 
 def ingest_nav_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per reported price of every accepted feed payload."""
+    """Write the feed's tables to the shared folder; one row per price of every accepted payload."""
+    run_feed_ingest(spark, data_dir, f"{sinks.published_root(spark)}/feed")
     prices, _ = parse_nav_feed(Inputs(spark, data_dir).raw("nav_feed"))
     return prices.select(*FEED_COLUMNS)
 

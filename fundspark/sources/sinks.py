@@ -113,6 +113,19 @@ def read_published(
     return reader.load(version_path(root, name, version))
 
 
+def published_root(spark: SparkSession) -> str:
+    """The shared folder for tables whose caller names none."""
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
+    return f"{folder.rstrip('/')}/fundspark-published"
+
+
+def publish_and_read(df: DataFrame, name: str) -> DataFrame:
+    """``df`` as the new version of table ``name`` in the shared folder, read back from there."""
+    spark, root = df.sparkSession, published_root(df.sparkSession)
+    version = publish(df, root, name)
+    return spark.read.schema(df.schema).parquet(version_path(root, name, version))
+
+
 def write_csv(df: DataFrame, root: str, name: str, partition_by: Sequence[str] = ()) -> str:
     """Publish ``df`` as a header CSV table (one folder per value of ``partition_by``)."""
     return publish(df, root, name, fmt="csv", partition_by=partition_by, options=CSV_OPTIONS)
