@@ -52,9 +52,10 @@ def with_scheme_name(df: DataFrame, funds: DataFrame) -> DataFrame:
 
 
 def fund_lookup(funds: DataFrame, cols: list[str]) -> DataFrame:
-    """Columns of the fund dimension, one row per code (the row with the smallest name)."""
-    picked = F.min_by(F.struct(*cols), F.col("scheme_name")).alias("_r")
-    out = funds.groupBy("amfi_code").agg(picked)
+    """Columns of the fund dimension, one row per code: that with the smallest
+    name and, among equal names, the smallest values; nulls come last."""
+    order = F.struct(*(part for c in ["scheme_name", *cols] for part in (F.col(c).isNull(), F.col(c))))
+    out = funds.groupBy("amfi_code").agg(F.min_by(F.struct(*cols), order).alias("_r"))
     return out.select("amfi_code", *[F.col(f"_r.{c}").alias(c) for c in cols])
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from fundspark.functions.stats import RISK_FREE_ANNUAL, TRADING_DAYS, annual_volatility_pct
 from fundspark.operators import analytics as A
+from fundspark.operators import benchmarks as B
 from fundspark.operators import learn as L
 from fundspark.operators import metrics as M
 from fundspark.plans.inputs import Inputs
@@ -72,7 +73,40 @@ def computed_vs_supplied_metrics(spark: SparkSession, data_dir: str) -> DataFram
 def tracking_error_vs_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tracking error and excess return against each fund's named benchmark index."""
     t = Inputs(spark, data_dir)
-    return A.tracking_error_vs_benchmark(t.returns, t.indices, t.funds)
+    return B.tracking_error_vs_benchmark(t.returns, t.indices, t.funds)
+
+
+def information_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean excess return over tracking error of each fund against its benchmark index."""
+    t = Inputs(spark, data_dir)
+    return B.information_ratio(t.returns, t.indices, t.funds)
+
+
+def capture_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of its benchmark index's monthly rises and falls that each fund takes part in."""
+    t = Inputs(spark, data_dir)
+    return B.capture_ratios(t.nav, t.indices, t.funds)
+
+
+def rolling_beta(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Beta of each fund on its benchmark index over its last 252 returns."""
+    t = Inputs(spark, data_dir)
+    return B.rolling_beta(t.returns, t.indices, t.funds)
+
+
+def calendar_year_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price return of each fund in each calendar year."""
+    return A.calendar_year_returns(Inputs(spark, data_dir).nav)
+
+
+def sip_simulation_xirr(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Money-weighted return of a fixed monthly investment in each fund."""
+    return A.sip_simulation_xirr(Inputs(spark, data_dir).nav)
+
+
+def expense_drag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly return lost to costs per fund category."""
+    return A.expense_drag(Inputs(spark, data_dir).performance)
 
 
 def category_flow_vs_return(spark: SparkSession, data_dir: str) -> DataFrame:
