@@ -136,22 +136,22 @@ def flag_unknown_values(df: DataFrame, col: str, allowed: Sequence[str] = KNOWN_
     return df.where(unknown).groupBy(col).agg(F.count(F.lit(1)).alias("rows"))
 
 
-def count_rejects(nav_lines: DataFrame, nav_first: DataFrame, trade_lines: DataFrame) -> DataFrame:
-    """Rows lost to each cleaning rule.
-
-    ``nav_lines`` are parsed price lines, ``nav_first`` the price lines left
-    after the null drop and the keep-first rule, ``trade_lines`` parsed trades.
-    """
-    a = nav_lines.agg(F.count_if(F.col("date").isNull() | F.col("nav").isNull()).alias("rejected"))
-    b = nav_first.agg(F.count_if(F.col("nav") <= 0).alias("rejected"))
-    c = trade_lines.agg(F.count_if(F.coalesce(F.col("amount_inr") <= 0, F.lit(True))).alias("rejected"))
-    return (
-        a.select(F.lit("nav_null_date_or_nav").alias("rule"), "rejected")
-        .unionByName(b.select(F.lit("nav_not_positive").alias("rule"), "rejected"))
-        .unionByName(c.select(F.lit("trade_amount_not_positive").alias("rule"), "rejected"))
+def count_price_rejects(lines: DataFrame, first: DataFrame) -> DataFrame:
+    """Parsed price lines lost to the null rule, and rows lost to the sign rule among
+    ``first``, the lines left after the null drop and the keep-first rule."""
+    a = lines.agg(F.count_if(F.col("date").isNull() | F.col("nav").isNull()).alias("rejected"))
+    b = first.agg(F.count_if(F.col("nav") <= 0).alias("rejected"))
+    return a.select(F.lit("nav_null_date_or_nav").alias("rule"), "rejected").unionByName(
+        b.select(F.lit("nav_not_positive").alias("rule"), "rejected")
     )
 
 
+def count_trade_rejects(lines: DataFrame) -> DataFrame:
+    """Parsed trade lines lost to the amount rule."""
+    c = lines.agg(F.count_if(F.coalesce(F.col("amount_inr") <= 0, F.lit(True))).alias("rejected"))
+    return c.select(F.lit("trade_amount_not_positive").alias("rule"), "rejected")
+
+
 def not_null_violations(table: str, df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """``not_null`` rows: per required column, the count of null rows (zero counts left out)."""
     agg = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])

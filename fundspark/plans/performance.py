@@ -13,12 +13,15 @@ from fundspark.operators.cleaning import clean_nav
 from fundspark.operators import metrics as M
 from fundspark.operators import scoring as S
 from fundspark.plans.inputs import Inputs
-from fundspark.sources.sinks import publish_and_read
+from fundspark.plans.quality import price_rejects
+from fundspark.sources.sinks import publish, publish_and_read, published_root
 
 
 def clean_nav_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean, gap-filled business-day prices with stored daily returns."""
-    return publish_and_read(clean_nav(Inputs(spark, data_dir).raw("nav_quotes")), "clean_nav_history")
+    """Clean, gap-filled business-day prices with stored daily returns; rejected lines are counted beside them."""
+    t = Inputs(spark, data_dir)
+    publish(price_rejects(t), published_root(spark), "price_rejects")
+    return publish_and_read(clean_nav(t.raw("nav_quotes")), "clean_nav_history")
 
 
 def clean_index_closes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -114,13 +114,22 @@ def flag_unknown_transaction_types(spark: SparkSession, data_dir: str) -> DataFr
     return Q.flag_unknown_values(C.parse_trades(t.raw("investor_trades")), "transaction_type")
 
 
+def price_rejects(t: Inputs) -> DataFrame:
+    """Price lines lost to each cleaning rule."""
+    lines = C.parse_nav_lines(t.raw("nav_quotes"))
+    kept = lines.where(F.col("date").isNotNull() & F.col("nav").isNotNull())
+    return Q.count_price_rejects(lines, C.dedup_keep_first(kept, ["amfi_code", "date"], "line_no"))
+
+
+def trade_rejects(t: Inputs) -> DataFrame:
+    """Trade lines lost to the amount rule."""
+    return Q.count_trade_rejects(C.parse_trades(t.raw("investor_trades")))
+
+
 def count_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows lost to the price null rule, the price sign rule and the amount rule."""
     t = Inputs(spark, data_dir)
-    lines = C.parse_nav_lines(t.raw("nav_quotes"))
-    kept = lines.where(F.col("date").isNotNull() & F.col("nav").isNotNull())
-    first = C.dedup_keep_first(kept, ["amfi_code", "date"], "line_no")
-    return Q.count_rejects(lines, first, C.parse_trades(t.raw("investor_trades")))
+    return price_rejects(t).unionByName(trade_rejects(t))
 
 
 def star_tables(t: Inputs) -> dict[str, DataFrame]:
