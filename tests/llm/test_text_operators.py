@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 import os
 
 import numpy as np
@@ -33,11 +34,55 @@ def test_word_probabilities_sum_to_one():
     trie = ppm.ContextTrie(np.array(order), np.array(event), np.array(count))
     level, total = [""], 0.0
     for _ in range(9):  # words of up to eight of the bytes that training holds
-        total += (10 ** trie.word_scores(pa.array(level), 0)).sum()
+        events, rows = ppm._events(pa.array(level), np.zeros(len(level), int), 3)
+        total += (10 ** np.bincount(rows, weights=trie.scores(events))).sum()
         level = [w + c for w in level for c in "ab"]
     assert 0.9 < total < 1.0
 
 
+def plain_word_score(successors, word):
+    """The log10 probability of a word and its end, context by context."""
+    text, score = f" {word} ", 0.0
+    for i in range(1, len(text)):
+        excluded = set()
+        for k in range(min(ppm.ORDER, i), -1, -1):
+            seen = successors.get(text[i - k : i], {})
+            rest = {c: n for c, n in seen.items() if c not in excluded}
+            weight = sum(rest.values()) + len(rest)
+            if text[i] in rest:
+                score += math.log10(rest[text[i]] / weight)
+                break
+            score += math.log10(len(rest) / weight) if rest else 0
+            excluded |= set(seen)
+        else:
+            score -= math.log10(256 - len(successors.get("", {})))
+    return score
+
+
+def test_dealt_out_trie_scores_like_a_plain_one(spark):
+    rng = np.random.default_rng(3)
+    texts = [" ".join("".join(rng.choice(list("abcde"), rng.integers(1, 12))) for _ in range(60)) for _ in range(8)]
+    texts += ["new words qqq abc", "", "abcabcabcabc"]
+    held_out = F.col("doc_id") >= 6
+    successors = {}
+    for text in texts[:6]:
+        for word in text.split():
+            word = f" {word} "
+            for i in range(1, len(word)):
+                for k in range(min(ppm.ORDER, i) + 1):
+                    seen = successors.setdefault(word[i - k : i], {})
+                    seen[word[i]] = seen.get(word[i], 0) + 1
+    end = math.log10(6 / (6 + 360))
+    expected = [end + sum(plain_word_score(successors, w) for w in t.split()) for t in texts]
+    for share in (2.0**-20, 2.0):  # all words looked up, and all joined
+        found = ppm.score_documents(documents(spark, texts), held_out, common_share=share).orderBy("doc_id").collect()
+        np.testing.assert_allclose([r.score for r in found], expected)
+    vocabulary = spark.createDataFrame([(w, 0, 1) for t in texts for w in set(t.split())], "word string, group int, n bigint")
+    vocabulary = vocabulary.groupBy("word", "group").sum("n").toDF("word", "group", "n")
+    one, many = ({r.event: r.score for r in ppm.event_scores(vocabulary, vocabulary, n).collect()} for n in (1, 9))
+    assert one == many and len(one) > 500
+
+
 def test_scores_of_odd_texts(spark):
     held_out = F.col("doc_id") == 3
     found = ppm.score_documents(documents(spark, TEXTS), held_out).orderBy("doc_id").collect()
