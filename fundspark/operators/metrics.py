@@ -14,20 +14,21 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundspark.functions import round_half_even
 from fundspark.functions.stats import (
     RISK_FREE_ANNUAL,
     TRADING_DAYS,
+    annual_volatility_pct,
     daily_rate,
     pearson,
     regression,
     sharpe,
     sortino,
 )
-from fundspark.operators.timeseries import daily_returns, with_drawdown
+from fundspark.operators.timeseries import cumulative_growth, daily_returns, with_drawdown
 
 CAGR_HORIZONS: Mapping[str, float] = {"1yr": 1.0, "3yr": 3.0, "5yr": 4.5}
 
@@ -101,19 +102,66 @@ def trailing_cagr(
     after ``last date - floor(365 y)`` days, and the exponent stays ``1/y``
     even when the history is shorter. Percent at 2 decimals.
     """
-    w = Window.partitionBy("amfi_code")
-    rows = returns.withColumn("_last_date", F.max("nav_date").over(w))
+    out = _with_last_date(returns).groupBy("amfi_code").agg(*_cagr_prices(horizons))
+    return out.select("amfi_code", *_cagr_columns(horizons))
+
+
+def _with_last_date(returns: DataFrame) -> DataFrame:
+    return returns.withColumn("_last_date", F.max("nav_date").over(Window.partitionBy("amfi_code")))
+
+
+def _cagr_prices(horizons: Mapping[str, float]) -> list[Column]:
+    """Aggregates for a fund's last price and the price at the start of each horizon."""
     aggs = [F.max_by("nav", "nav_date").alias("_last")]
     for label, years in horizons.items():
         cutoff = F.date_sub(F.col("_last_date"), int(math.floor(365 * years)))
         on_or_after = F.when(F.col("nav_date") >= cutoff, F.col("nav_date"))
         aggs.append(F.min_by("nav", on_or_after).alias(f"_start_{label}"))
-    out = rows.groupBy("amfi_code").agg(*aggs)
+    return aggs
+
+
+def _cagr_columns(horizons: Mapping[str, float]) -> list[Column]:
     cols = []
     for label, years in horizons.items():
         growth = F.pow(F.try_divide(F.col("_last"), F.col(f"_start_{label}")), 1.0 / years) - 1
         cols.append(round_half_even(growth * 100, 2).alias(f"cagr_{label}_pct"))
-    return out.select("amfi_code", *cols)
+    return cols
+
+
+def fund_metrics(returns: DataFrame, horizons: Mapping[str, float] = CAGR_HORIZONS) -> DataFrame:
+    """Volatility, Sharpe, Sortino, worst drawdown and trailing growth of every fund.
+
+    The figures are those of ``sharpe_ratio``, ``sortino_ratio``,
+    ``max_drawdown`` and ``trailing_cagr``, and ``ann_vol_pct``, unrounded; all
+    come from one pass over the prices, which are shuffled by fund once.
+    """
+    rows = _with_last_date(with_drawdown(returns, ["amfi_code"], "nav_date", "nav"))
+    out = rows.groupBy("amfi_code").agg(
+        annual_volatility_pct("ret").alias("ann_vol_pct"),
+        sharpe("ret", daily_rate()).alias("_sharpe"),
+        sortino("ret", daily_rate()).alias("_sortino"),
+        F.min("drawdown").alias("_drawdown"),
+        *_cagr_prices(horizons),
+    )
+    return out.select(
+        "amfi_code",
+        "ann_vol_pct",
+        round_half_even("_sharpe", 4).alias("sharpe_ratio"),
+        round_half_even("_sortino", 4).alias("sortino_ratio"),
+        round_half_even(F.col("_drawdown") * 100, 2).alias("max_drawdown_pct"),
+        *_cagr_columns(horizons),
+    )
+
+
+def growth_curves(nav: DataFrame, sharpe: DataFrame, k: int = 5, base: float = 100.0) -> DataFrame:
+    """``series``, ``nav_date`` and ``value``: what ``base`` grew to in each of the
+    ``k`` funds with the highest Sharpe ratio (ties to the smaller code), named by
+    code, and in the peer benchmark, named ``peers``."""
+    top = sharpe.orderBy(F.desc_nulls_last("sharpe_ratio"), "amfi_code").limit(k).select("amfi_code")
+    funds = nav.join(F.broadcast(top), "amfi_code").select(F.col("amfi_code").alias("series"), "nav_date", "daily_return_pct")
+    peers = peer_benchmark(nav).select(F.lit("peers").alias("series"), "nav_date", F.col("benchmark_return").alias("daily_return_pct"))
+    grown = cumulative_growth(funds.unionByName(peers), "series", "nav_date", "daily_return_pct", base)
+    return grown.select("series", "nav_date", "value")
 
 
 def peer_benchmark(nav: DataFrame) -> DataFrame:

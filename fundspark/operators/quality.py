@@ -184,28 +184,55 @@ def orphan_violations(table: str, df: DataFrame, parent: DataFrame, key: str = "
     )
 
 
-def describe_returns(returns: DataFrame, col: str = "ret", approximate: bool = False) -> DataFrame:
+def order_statistics(df: DataFrame, col: str, places: Sequence[int], block: int = 1_000_000) -> dict[int, float]:
+    """The values of ``col`` at the given places, from 0, of its sorted non-null values.
+
+    Values are counted per range, and only ranges that hold a wanted place are
+    looked at again, until one has at most ``block`` values; those are sorted.
+    So no task holds more than that, however many rows there are.
+    """
+    v, bins = F.col(col), 1024
+
+    def find(low: float, high: float, before: int, size: int, wanted: list[int]) -> dict[int, float]:
+        inside = df.where(v.between(low, high))
+        if low == high:
+            return dict.fromkeys(wanted, low)
+        if size <= block:
+            shares = F.array(*(F.lit((k - before) / (size - 1)) for k in wanted))
+            return dict(zip(wanted, inside.agg(F.percentile(v, shares)).first()[0]))
+        number = F.least(F.floor((v - low) / (high - low) * bins), F.lit(bins - 1))
+        found = {}
+        counts = inside.groupBy(number.alias("bin")).agg(F.count(v), F.min(v), F.max(v))
+        for _, count, least, most in counts.orderBy("bin").collect():
+            if here := [k for k in wanted if before <= k < before + count]:
+                found |= find(least, most, before, count, here)
+            before += count
+        return found
+
+    size, low, high = df.agg(F.count(v), F.min(v), F.max(v)).first()
+    return find(low, high, 0, size, sorted({k for k in places if k < size})) if size else {}
+
+
+def describe_returns(returns: DataFrame, col: str = "ret", block: int = 1_000_000) -> DataFrame:
     """Count, mean, sample deviation, min, quartiles and max of pooled returns, 6 dp.
 
-    The exact quartiles interpolate linearly between order statistics; the
-    exact aggregate keeps one count per distinct value, so ``approximate``
-    switches to a bounded-memory sketch for very large inputs.
+    The quartiles are exact and interpolate linearly between order statistics.
+    Without returns the count is 0 and the rest null.
     """
     r = F.col(col)
-    probs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
-    q = F.percentile_approx(r, probs, 100000) if approximate else F.percentile(r, probs)
-    out = returns.agg(
+    one = returns.agg(
         F.count(r).alias("count"), F.avg(r).alias("mean"), F.stddev_samp(r).alias("std"),
-        F.min(r).alias("min"), q.alias("_q"), F.max(r).alias("max"),
-    )
-    return out.select(
-        "count",
-        *[round_half_even(c, 6).alias(c) for c in ("mean", "std", "min")],
-        round_half_even(F.col("_q")[0], 6).alias("p25"),
-        round_half_even(F.col("_q")[1], 6).alias("p50"),
-        round_half_even(F.col("_q")[2], 6).alias("p75"),
-        round_half_even("max", 6).alias("max"),
-    )
+        F.min(r).alias("min"), F.max(r).alias("max"),
+    ).first()
+    spots = {f"p{p}": divmod(p * max(0, one["count"] - 1), 100) for p in (25, 50, 75)}
+    values = order_statistics(returns, col, [k + i for k, _ in spots.values() for i in (0, 1)], block)
+    quartiles = [
+        values[k] + (values[k + 1] - values[k]) * rest / 100 if rest else values.get(k) for k, rest in spots.values()
+    ]
+    row = (one["count"], one["mean"], one["std"], one["min"], *quartiles, one["max"])
+    names = ["mean", "std", "min", *spots, "max"]
+    summary = returns.sparkSession.createDataFrame([row], "count bigint, " + ", ".join(f"{n} double" for n in names))
+    return summary.select("count", *(round_half_even(n, 6).alias(n) for n in names))
 
 
 def reconcile_keys(master: DataFrame, facts: DataFrame, key: str = "amfi_code") -> DataFrame:

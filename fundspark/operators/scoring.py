@@ -56,27 +56,23 @@ def min_max_scale(df: DataFrame, col: str, out: str, top: float = 100.0,
 
 
 def fund_scorecard(
-    cagr: DataFrame,
-    sharpe: DataFrame,
+    metrics: DataFrame,
     alpha: DataFrame,
-    drawdown: DataFrame,
     expense: DataFrame,
     reward_shallow_drawdown: bool = False,
 ) -> DataFrame:
     """Rank funds on a weighted composite and scale it to 0-100.
 
-    Inputs are one row per fund: ``cagr_3yr_pct``, ``sharpe_ratio``,
-    ``alpha_ann_pct``, ``max_drawdown_pct`` and ``expense_ratio_pct``. Funds
-    lacking any value are dropped. The 3-year CAGR, Sharpe and alpha rank 1 for
+    Inputs are one row per fund: ``metrics`` with ``cagr_3yr_pct``,
+    ``sharpe_ratio`` and ``max_drawdown_pct``, ``alpha`` with ``alpha_ann_pct``
+    and ``expense`` with ``expense_ratio_pct``. Funds lacking any value are dropped. The 3-year CAGR, Sharpe and alpha rank 1 for
     the smallest value; expense and drawdown rank 1 for the largest, so by
     default the deepest (most negative) drawdown earns the most points;
     ``reward_shallow_drawdown`` reverses that.
     """
     base = (
-        cagr.select("amfi_code", "cagr_3yr_pct")
-        .join(sharpe.select("amfi_code", "sharpe_ratio"), "amfi_code")
+        metrics.select("amfi_code", "cagr_3yr_pct", "sharpe_ratio", "max_drawdown_pct")
         .join(alpha.select("amfi_code", "alpha_ann_pct"), "amfi_code")
-        .join(drawdown.select("amfi_code", "max_drawdown_pct"), "amfi_code")
         .join(expense.select("amfi_code", "expense_ratio_pct"), "amfi_code")
         .dropna()
     )

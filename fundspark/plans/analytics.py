@@ -6,7 +6,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundspark.functions.stats import RISK_FREE_ANNUAL, TRADING_DAYS, annual_volatility_pct
 from fundspark.operators import analytics as A
 from fundspark.operators import benchmarks as B
 from fundspark.operators import learn as L
@@ -27,11 +26,8 @@ def rolling_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
 def fund_risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One risk sheet per fund: volatility, ratios, drawdown, VaR and concentration."""
     t = Inputs(spark, data_dir)
-    vol = t.returns.groupBy("amfi_code").agg(annual_volatility_pct("ret").alias("ann_vol_pct"))
     out = (
-        vol.join(M.sharpe_ratio(t.returns, RISK_FREE_ANNUAL, TRADING_DAYS), "amfi_code")
-        .join(M.sortino_ratio(t.returns), "amfi_code")
-        .join(M.max_drawdown(t.returns), "amfi_code")
+        M.fund_metrics(t.returns)
         .join(M.var_cvar(t.returns).select("amfi_code", "var_95_daily", "cvar_95_daily"), "amfi_code")
         .join(M.concentration_hhi(t.holdings), "amfi_code", "left")
         .join(M.fund_lookup(t.funds, ["scheme_name", "fund_house"]), "amfi_code", "left")
@@ -45,12 +41,11 @@ def fund_risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def computed_vs_supplied_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Computed Sharpe, Sortino and drawdown against the supplied figures."""
     t = Inputs(spark, data_dir)
-    computed = (
-        M.sharpe_ratio(t.returns).withColumnRenamed("sharpe_ratio", "sharpe_computed")
-        .join(M.sortino_ratio(t.returns).withColumnRenamed("sortino_ratio", "sortino_computed"),
-              "amfi_code", "full")
-        .join(M.max_drawdown(t.returns).withColumnRenamed("max_drawdown_pct", "drawdown_computed"),
-              "amfi_code", "full")
+    computed = M.fund_metrics(t.returns).select(
+        "amfi_code",
+        F.col("sharpe_ratio").alias("sharpe_computed"),
+        F.col("sortino_ratio").alias("sortino_computed"),
+        F.col("max_drawdown_pct").alias("drawdown_computed"),
     )
     supplied = t.performance.select(
         "amfi_code",

@@ -71,8 +71,14 @@ def peer_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alpha_beta_vs_peers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alpha, beta and fit of each fund against the peer benchmark."""
-    return M.alpha_beta_vs_peers(Inputs(spark, data_dir).nav)
+    """Alpha, beta and fit of each fund against the peer benchmark.
+
+    Published with it: how 100 grew in the five funds with the best Sharpe
+    ratio and in the benchmark.
+    """
+    t = Inputs(spark, data_dir)
+    publish(M.growth_curves(t.nav, M.sharpe_ratio(t.returns)), published_root(spark), "growth_curves")
+    return publish_and_read(M.alpha_beta_vs_peers(t.nav), "alpha_beta_vs_peers")
 
 
 def alpha_beta_vs_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,15 +104,11 @@ def var_cvar(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _scorecard(t: Inputs) -> DataFrame:
+def _scorecard(t: Inputs, metrics: DataFrame | None = None, alpha: DataFrame | None = None) -> DataFrame:
     expense = M.fund_lookup(t.funds, ["expense_ratio_pct"])
-    card = S.fund_scorecard(
-        M.trailing_cagr(t.returns),
-        M.sharpe_ratio(t.returns),
-        M.alpha_beta_vs_index(t.returns, t.indices),
-        M.max_drawdown(t.returns),
-        expense,
-    )
+    metrics = M.fund_metrics(t.returns) if metrics is None else metrics
+    alpha = M.alpha_beta_vs_index(t.returns, t.indices) if alpha is None else alpha
+    card = S.fund_scorecard(metrics, alpha, expense)
     card = M.with_scheme_name(card, t.funds)
     return card.select(
         "amfi_code", "scheme_name", "cagr_3yr_pct", "sharpe_ratio", "alpha_ann_pct",
@@ -116,8 +118,16 @@ def _scorecard(t: Inputs) -> DataFrame:
 
 
 def fund_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weighted composite rank of growth, Sharpe, alpha, cost and drawdown, 0-100."""
-    return _scorecard(Inputs(spark, data_dir))
+    """Weighted composite rank of growth, Sharpe, alpha, cost and drawdown, 0-100.
+
+    The figures that it rests on are published beside it, one row per fund:
+    ``fund_metrics`` (growth, Sharpe, Sortino and drawdown) and
+    ``alpha_beta_vs_index``.
+    """
+    t = Inputs(spark, data_dir)
+    metrics = publish_and_read(M.fund_metrics(t.returns), "fund_metrics")
+    alpha = publish_and_read(M.alpha_beta_vs_index(t.returns, t.indices), "alpha_beta_vs_index")
+    return publish_and_read(_scorecard(t, metrics, alpha), "fund_scorecard")
 
 
 def scorecard_leaders(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
@@ -144,9 +154,7 @@ def cagr_leaders(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:
 def sharpe_vs_sortino(spark: SparkSession, data_dir: str) -> DataFrame:
     """Computed Sharpe and Sortino side by side with the fund's sub-category."""
     t = Inputs(spark, data_dir)
-    sh = M.with_scheme_name(M.sharpe_ratio(t.returns), t.funds)
-    so = M.with_scheme_name(M.sortino_ratio(t.returns), t.funds)
-    both = sh.join(so, ["amfi_code", "scheme_name"])
+    both = M.with_scheme_name(M.fund_metrics(t.returns), t.funds).where("amfi_code is not null")
     both = both.join(M.fund_lookup(t.funds, ["sub_category"]), "amfi_code", "left")
     return both.select("amfi_code", "scheme_name", "sharpe_ratio", "sortino_ratio", "sub_category")
 

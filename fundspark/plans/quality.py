@@ -10,6 +10,7 @@ from fundspark.operators import cleaning as C
 from fundspark.operators import quality as Q
 from fundspark.plans.inputs import Inputs
 from fundspark.sources.raw import RAW_TABLES, read_raw
+from fundspark.sources.sinks import publish, publish_and_read, published_root
 
 # Range rules: name -> (column, low, high), bounds inclusive.
 MASTER_RULES = {"master_expense": ("expense_ratio_pct", 0.0, 3.0)}
@@ -75,8 +76,15 @@ def count_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_raw_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shape, duplicates, null cells and status of every raw table."""
-    return Q.quality_report({n: read_raw(spark, data_dir, n) for n in RAW_TABLES})
+    """Shape, duplicates, null cells and status of every raw table.
+
+    The report is published in three tables: this one, ``column_profiles`` and
+    ``fund_code_differences``.
+    """
+    root = published_root(spark)
+    publish(column_profiles(spark, data_dir), root, "column_profiles")
+    publish(reconcile_fund_codes(spark, data_dir), root, "fund_code_differences")
+    return publish_and_read(Q.quality_report({n: read_raw(spark, data_dir, n) for n in RAW_TABLES}), "quality_report")
 
 
 def column_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
