@@ -90,12 +90,19 @@ def winnowed_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     def written(fingerprint):
         return F.array_join(F.transform(fingerprint, lambda h: F.lpad(F.lower(F.hex(h)), 8, "0")), "")
 
-    marked = with_next(documents.withColumn("marks", hashes(F.col("text"))), "doc_id", "text", "marks")
+    paired = with_next(documents, "doc_id", "text")
     length = F.length("text")
     third = F.floor(length / 3).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), length - third), F.substring("next_text", F.lit(1), third))
-    marked = marked.select("doc_id", length.cast("bigint").alias("n_chars"), "marks", "next_marks", edited.alias("edited"))
-    marked = marked.withColumn("edited_marks", hashes(F.col("edited")))
+    paired = paired.select("doc_id", length.cast("bigint").alias("n_chars"), "text", "next_text", edited.alias("edited"))
+    marked = paired.select(
+        "doc_id",
+        "n_chars",
+        "edited",
+        hashes(F.col("text")).alias("marks"),
+        hashes(F.col("next_text")).alias("next_marks"),
+        hashes(F.col("edited")).alias("edited_marks"),
+    )
     return marked.select(
         "doc_id",
         "n_chars",

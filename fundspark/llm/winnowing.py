@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from fundspark.llm.ordering import with_position
 from fundspark.llm.words import lowered, span_hashes, text_bytes, text_slices
 
-GRAM = 25
-WINDOW = 96
+GRAM = 16
+WINDOW = 16
 FIRST_ID = -(1 << 63)
 
 

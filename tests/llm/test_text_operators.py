@@ -104,6 +104,11 @@ def test_shared_passages_share_a_hash(spark):
     assert [len(m) for m in found[2:5]] == [0, 0, 1]
 
 
+def test_short_texts_share_a_hash_with_their_edited_copy(spark, mid_dir):
+    found = queries.winnowed_fingerprints(spark, mid_dir).where("n_chars between 61 and 180")
+    assert found.count() >= 10 and found.where("near_edited = 0").count() == 0
+
+
 def test_next_document_over_many_ranges(spark):
     frame = documents(spark, [f"text {i}" for i in range(50)])
     for ranges in (1, 7, 50):
