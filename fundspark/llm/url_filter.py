@@ -75,7 +75,7 @@ def filter_urls(pages: DataFrame, url: str = "url", rules: dict[str, str] = RULE
     where a rule decides). The trees learn from at most ``training_rows`` of
     the distinct addresses that rules decide, picked by hash. Beside lexical
     features they see how often addresses with the same host ending and with
-    the same first part of the path are blocked among those.
+    the same first part of the path are blocked among all that rules decide.
 
     Columns of these names are replaced. Null and malformed addresses have an
     empty host and path and count as the empty address. Where the rules decide
@@ -92,7 +92,7 @@ def filter_urls(pages: DataFrame, url: str = "url", rules: dict[str, str] = RULE
     known = judged.where("_rule is not null").select(
         address.alias("_url"), "host", "path", "_suffix", "_part", (F.col("_rule.verdict") == "block").cast("double").alias("label")
     )
-    known = checkpointed(known.distinct().orderBy(F.xxhash64("_url"), "_url").limit(training_rows))
+    known = checkpointed(known.distinct())
     result = ["rule", "verdict", "blocked"]
     rule = {"rule": F.col("_rule.rule")}
     if known.select("label").distinct().count() < 2:
@@ -108,11 +108,14 @@ def filter_urls(pages: DataFrame, url: str = "url", rules: dict[str, str] = RULE
     def described(rows: DataFrame, address: Column) -> DataFrame:
         rows = rows.withColumns(lexical_features(address, F.col("host"), F.col("path")))
         for key, (name, rate) in zip(("_suffix", "_part"), rates.items()):
-            rows = rows.join(F.broadcast(rate), key, "left").fillna(0.5, [name])
+            rows = rows.join(rate, key, "left").fillna(0.5, [name])
         return VectorAssembler(inputCols=FEATURES, outputCol="_features").transform(rows)
 
     trees = GBTClassifier(featuresCol="_features", labelCol="label", maxIter=10, maxDepth=4, seed=1)
-    model = trees.fit(described(known, F.col("_url")))
+    by_hash = F.xxhash64("_url"), F.col("_url")
+    training = described(known.orderBy(*by_hash).limit(training_rows), F.col("_url"))
+    # The joins leave the rows in any order, on which the trees' split points would depend.
+    model = trees.fit(training.repartition(1).sortWithinPartitions(*by_hash))
     model.setPredictionCol("").setRawPredictionCol("").setProbabilityCol("_chance")
     scored = model.transform(described(judged, address))
     chance = F.when(F.col("_rule").isNull(), vector_to_array("_chance")[1])

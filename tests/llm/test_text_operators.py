@@ -139,6 +139,15 @@ def test_address_rules(spark):
     assert (found[urls[0]].host, found[urls[0]].path, found[None].host) == ("a.example.com", "/en/1", "")
 
 
+def test_address_rates_count_all_that_rules_decide(spark):
+    rules = {"abcd.com/": "allow", "dcba.com/": "block"}
+    parts = [f"{i:03}" for i in range(200)]
+    urls = [f"http://{('abcd', 'dcba')[i % 2]}.com/{p}" for i, p in enumerate(parts)] + [f"http://else.com/{p}" for p in parts]
+    pages = spark.createDataFrame([(u,) for u in urls], "url string")
+    found = {r.url: r.verdict for r in url_filter.filter_urls(pages, rules=rules, training_rows=80).collect()}
+    assert [found[f"http://else.com/{p}"] for p in parts] == ["allow", "block"] * 100
+
+
 def test_shards_hold_every_token_once(spark, scratch):
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     frame = documents(spark, TEXTS * 3).repartition(3)
