@@ -22,6 +22,7 @@ from fundspark.llm.shards import write_shards
 from fundspark.llm.simhash import near_duplicates
 from fundspark.llm.tokens import token_pieces, word_token_ids
 from fundspark.llm.url_filter import filter_urls
+from fundspark.llm.whitening import whiten
 from fundspark.llm.winnowing import likeness, winnow, with_next
 
 SEQUENCE_TOKENS = 2048
@@ -137,3 +138,9 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's address is allowed, and by which rule."""
     pages = table(spark, data_dir, "pages").select("page_id", "url")
     return filter_urls(pages).select("page_id", "host", "path", "rule", "verdict", "blocked")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 16 largest whitened components of every usable embedding."""
+    whitened = whiten(table(spark, data_dir, "embeddings").select("vec_id", "embedding"))
+    return whitened.withColumn("deviation", F.col("deviation").cast("bigint"))
