@@ -27,6 +27,7 @@ SHIFT = 1_000_000
 LARGEST = 1 << 40
 # Components with a smaller share of the largest variance than this are rounding noise.
 SMALLEST_SHARE = 1e-10
+GATHERERS = 8
 
 
 @dataclass
@@ -64,25 +65,30 @@ def _safe(values: np.ndarray, growth: int) -> np.ndarray:
     return values if (largest + 1) ** 2 * growth < 1 << 63 else values.astype(object)
 
 
-def _sums(vectors: DataFrame, of: Callable[[np.ndarray], np.ndarray], kind: str) -> list:
+def _sums(vectors: DataFrame, of: Callable[[np.ndarray], np.ndarray], number: type) -> list:
     """The sum over all rows of what ``of`` makes of them, one total per place.
 
     ``of`` takes a matrix of vectors and returns the totals of its rows. Each
-    task sends one number per place.
+    task sends one list of totals to one of ``GATHERERS`` tasks, and these send
+    one each to the driver, so that it sees the same amount at any size.
     """
 
+    def total(parts):
+        whole = 0
+        for part in parts:
+            whole = whole + np.array(part, object)
+        if not isinstance(whole, int):
+            yield pa.record_batch([pa.array([[str(number(value)) for value in whole]])], ["totals"])
+
     def add_up(batches):
-        totals = 0
-        for batch in batches:
-            if batch.num_rows:
-                totals = totals + of(_matrix(batch.column(0))).astype(object)
-        if not isinstance(totals, int):
-            values = pa.array([str(v) for v in totals])
-            yield pa.record_batch([pa.array(range(len(totals)), pa.int32()), values], ["place", "value"])
+        return total(of(_matrix(batch.column(0))) for batch in batches if batch.num_rows)
+
+    def gather(batches):
+        return total([number(value) for value in row] for batch in batches for row in batch.column(0).to_pylist())
 
-    parts = vectors.mapInArrow(add_up, "place int, value string")
-    totals = parts.groupBy("place").agg(F.sum(F.col("value").cast(kind)).alias("total"))
-    return [row["total"] for row in totals.orderBy("place").collect()]
+    parts = vectors.mapInArrow(add_up, "totals array<string>")
+    few = parts.repartition(GATHERERS).mapInArrow(gather, "totals array<string>")
+    return [sum(map(number, column)) for column in zip(*(row["totals"] for row in few.collect()))]
 
 
 def _squares(centre: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
@@ -102,10 +108,10 @@ def covariance(vectors: DataFrame) -> tuple[int, list[int], np.ndarray]:
     Dimensions are centred at the whole number next to their mean before they are
     squared; what remains, less than one, is taken out of the exact totals.
     """
-    count, *sums = map(int, _sums(vectors, lambda x: np.append(len(x), x.astype(object).sum(axis=0)), "decimal(38,0)"))
+    count, *sums = _sums(vectors, lambda x: np.append(len(x), x.astype(object).sum(axis=0)), int)
     centre = [total // count for total in sums]
     rest = [total - count * middle for total, middle in zip(sums, centre)]
-    squares = iter(map(int, _sums(vectors, _squares(np.array(centre)), "decimal(38,0)")))
+    squares = iter(_sums(vectors, _squares(np.array(centre)), int))
     size = len(sums)
     # Variances of the sums of two dimensions, times the squared number of rows.
     spread = {(i, j): count * next(squares) - (rest[i] + rest[j]) ** 2 for i in range(size) for j in range(i, size)}
@@ -147,7 +153,7 @@ def _identity_error(vectors: DataFrame, model: Whitening) -> float:
         return np.append(whitened.sum(axis=0), whitened.T @ whitened)
 
     size = len(model.variances)
-    totals = np.array(_sums(vectors, products, "double")) / model.count
+    totals = np.array(_sums(vectors, products, float)) / model.count
     means, squares = totals[:size], totals[size:].reshape(size, size)
     return float(np.abs(squares - np.outer(means, means) - np.eye(size)).max())
 
