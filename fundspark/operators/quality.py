@@ -146,10 +146,24 @@ def count_price_rejects(lines: DataFrame, first: DataFrame) -> DataFrame:
     )
 
 
-def count_trade_rejects(lines: DataFrame) -> DataFrame:
-    """Parsed trade lines lost to the amount rule."""
-    c = lines.agg(F.count_if(F.coalesce(F.col("amount_inr") <= 0, F.lit(True))).alias("rejected"))
-    return c.select(F.lit("trade_amount_not_positive").alias("rule"), "rejected")
+def count_trades_by_type(lines: DataFrame) -> DataFrame:
+    """Parsed trade lines per type: ``rows``, and how many are ``rejected`` for
+    an amount that is missing, not above zero or too large to store."""
+    amount = F.col("amount_inr")
+    kept = F.coalesce((amount > 0) & amount.try_cast("bigint").isNotNull(), F.lit(False))
+    return lines.groupBy("transaction_type").agg(F.count(F.lit(1)).alias("rows"), F.count_if(~kept).alias("rejected"))
+
+
+def unknown_trade_types(by_type: DataFrame, allowed: Sequence[str] = KNOWN_TRANSACTION_TYPES) -> DataFrame:
+    """The types of ``count_trades_by_type`` outside ``allowed``, null included."""
+    unknown = ~F.coalesce(F.col("transaction_type").isin(*allowed), F.lit(False))
+    return by_type.where(unknown).select("transaction_type", "rows")
+
+
+def trade_rejects_by_type(by_type: DataFrame) -> DataFrame:
+    """All lines of ``count_trades_by_type`` lost to the amount rule."""
+    lost = by_type.agg(F.coalesce(F.sum("rejected"), F.lit(0)).alias("rejected"))
+    return lost.select(F.lit("trade_amount_not_positive").alias("rule"), "rejected")
 
 
 def not_null_violations(table: str, df: DataFrame, cols: Sequence[str]) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundspark.operators.cleaning import clean_nav
+from fundspark.operators.episodes import deepest_fall, drawdown_episodes
 from fundspark.operators import metrics as M
 from fundspark.operators import scoring as S
 from fundspark.plans.inputs import Inputs
@@ -50,6 +51,15 @@ def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("amfi_code", "scheme_name", "max_drawdown_pct")
 
 
+def drawdown_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each fund's deepest fall, with the days of its peak, trough and recovery."""
+    t = Inputs(spark, data_dir)
+    out = M.with_scheme_name(deepest_fall(drawdown_episodes(t.returns)), t.funds)
+    return out.select(
+        "amfi_code", "scheme_name", "drawdown_pct", "peak_date", "trough_date", "recovery_date", "days_waited"
+    )
+
+
 def yearly_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Worst drawdown per fund and calendar year, labelled for a fund x year matrix."""
     t = Inputs(spark, data_dir)

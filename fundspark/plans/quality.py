@@ -131,7 +131,7 @@ def price_rejects(t: Inputs) -> DataFrame:
 
 def trade_rejects(t: Inputs) -> DataFrame:
     """Trade lines lost to the amount rule."""
-    return Q.count_trade_rejects(C.parse_trades(t.raw("investor_trades")))
+    return Q.trade_rejects_by_type(Q.count_trades_by_type(C.parse_trades(t.raw("investor_trades"))))
 
 
 def count_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
