@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundspark.sources.sinks import version_path, write_csv
+
 PAYLOAD_SCHEMA = (
     "meta struct<fund_house: string, scheme_code: string, scheme_type: string, "
     "scheme_category: string>, data array<map<string, string>>, status string"
@@ -57,9 +59,29 @@ def parse_nav_feed(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
 FEED_COLUMNS = ("scheme_code", "scheme_name", "fund_house", "date", "nav")
 
 
-def union_feeds(frames: list[DataFrame]) -> DataFrame:
-    """Stack per-scheme tables by column name, keeping duplicates."""
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return out
+
+def current_price_lines(feed: DataFrame) -> DataFrame:
+    """The ``FEED_COLUMNS`` lines of each scheme's newest accepted payload, with their ``place`` in it.
+
+    A scheme is an exact pair of code and label. The payload of the latest fetch
+    counts, then that with the larger ``fetch_id``, even if it holds no price.
+    """
+    accepted = _with_payload(feed).where(F.col("reason").isNull())
+    newest = F.max_by(F.col("_p"), F.struct("fetched_at", "fetch_id")).alias("_p")
+    schemes = accepted.groupBy("scheme_code", F.col("scheme_label").alias("scheme_name")).agg(newest)
+    house = F.coalesce(F.col("_p.meta.fund_house"), F.lit("")).alias("fund_house")
+    lines = schemes.select("scheme_code", "scheme_name", house, F.posexplode("_p.data").alias("place", "_e"))
+    cells = [F.try_element_at("_e", F.lit(c)).alias(c) for c in ("date", "nav")]
+    return lines.select("scheme_code", "scheme_name", "fund_house", *cells, "place")
+
+
+def write_scheme_files(feed: DataFrame, root: str, name: str) -> str:
+    """One CSV file per scheme under ``root``, with the lines of ``current_price_lines`` in their order.
+
+    Returns the folder of the files. Each scheme has a sub-folder named by a
+    digest of its code and label, which may hold any character.
+    """
+    scheme = F.md5(F.to_json(F.struct("scheme_code", "scheme_name")).cast("binary"))
+    lines = current_price_lines(feed).withColumn("scheme", scheme)
+    ordered = lines.repartition("scheme").sortWithinPartitions("scheme", "place").drop("place")
+    return version_path(root, name, write_csv(ordered, root, name, partition_by=("scheme",)))

@@ -22,7 +22,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-CSV_OPTIONS = {"header": "true", "escape": '"'}
+# Cells come back as they were written: quotes are doubled, and white space, line
+# breaks and backslashes stay.
+CSV_OPTIONS = {
+    "header": "true",
+    "escape": '"',
+    "quoteAll": "true",
+    "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def new_version() -> str:
@@ -129,10 +138,3 @@ def publish_and_read(df: DataFrame, name: str) -> DataFrame:
 def write_csv(df: DataFrame, root: str, name: str, partition_by: Sequence[str] = ()) -> str:
     """Publish ``df`` as a header CSV table (one folder per value of ``partition_by``)."""
     return publish(df, root, name, fmt="csv", partition_by=partition_by, options=CSV_OPTIONS)
-
-
-def scan_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """Read a header CSV (or a folder of them) with a declared schema, or inferring one."""
-    reader = spark.read.options(**CSV_OPTIONS)
-    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
-    return reader.csv(path)
