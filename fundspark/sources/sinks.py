@@ -10,6 +10,10 @@ one only once it is complete, a failed write leaves the previous contents in
 place, and nothing is ever deleted or overwritten (old versions are kept for
 readers still using them and are retired by the operator's retention policy).
 Paths work on any Hadoop-compatible shared file system.
+
+A table can also be kept in parts, by a hash of its key. Its record then names
+the version that holds each part, so a change writes the parts it touches and
+leaves the files of all others alone.
 """
 
 from __future__ import annotations
@@ -18,7 +22,7 @@ import datetime as dt
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -122,6 +126,57 @@ def read_published(
     return reader.load(version_path(root, name, version))
 
 
+PARTS = 64
+_MANIFEST = "version string, parts array<struct<part: int, version: string>>"
+
+
+def part_of(*key: Column) -> Column:
+    """The part, from 0 to 63, that rows with this key belong to."""
+    return F.pmod(F.xxhash64(*key), F.lit(PARTS)).cast("int")
+
+
+def touched_parts(df: DataFrame, *key: Column) -> list[int]:
+    """The parts that ``df`` has rows in."""
+    return sorted(row["part"] for row in df.select(part_of(*key).alias("part")).distinct().collect())
+
+
+def _manifest(spark: SparkSession, root: str, name: str) -> dict[int, str]:
+    """The version that holds each part of a table kept in parts."""
+    try:
+        records = spark.read.schema(_MANIFEST).option("recursiveFileLookup", "true").json(
+            f"{table_root(root, name)}/manifests")
+        newest = records.agg(F.max_by("parts", "version").alias("parts")).first()
+    except AnalysisException:
+        return {}
+    return {part["part"]: part["version"] for part in newest["parts"] or []}
+
+
+def replace_parts(df: DataFrame, root: str, name: str, key: Column, touched: Sequence[int]) -> str:
+    """Make ``df`` the whole contents of the parts ``touched`` of table ``name``; others keep their files.
+
+    One record switches all parts at once, after their rows are written.
+    """
+    spark, version = df.sparkSession, new_version()
+    path = version_path(root, name, version)
+    parted = df.withColumn("part", part_of(key)).repartition("part")
+    parted.write.partitionBy("part").parquet(path)
+    written = spark.read.schema(parted.schema).parquet(path).select("part").distinct()
+    parts = {part: held for part, held in _manifest(spark, root, name).items() if part not in touched}
+    parts |= {row["part"]: version for row in written.collect()}
+    record = spark.createDataFrame([(version, sorted(parts.items()))], _MANIFEST)
+    record.coalesce(1).write.json(f"{table_root(root, name)}/manifests/{version}")
+    return version
+
+
+def read_parts(
+    spark: SparkSession, root: str, name: str, schema: str, only: Sequence[int] | None = None
+) -> DataFrame:
+    """The current rows of a table kept in parts, of the parts ``only`` if given; none before the first write."""
+    held = _manifest(spark, root, name)
+    paths = [f"{version_path(root, name, v)}/part={part}" for part, v in held.items() if only is None or part in only]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
 def published_root(spark: SparkSession) -> str:
     """The shared folder for tables whose caller names none."""
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")

@@ -4,8 +4,9 @@ Every job is a ``foreachBatch`` stream with a checkpoint, so Spark tracks
 which input files have been consumed. Inside a micro-batch, rows are appended
 to a ``BatchLog``: each batch is written to a fresh folder and then recorded
 in a commit log keyed by the batch id, and a replayed batch whose record
-exists is not appended again. Derived tables are published as new committed
-versions (``fundspark.sources.sinks``). Nothing is overwritten or deleted, so a
+exists is not appended again. Logs and derived tables are kept in parts by fund
+(``fundspark.sources.sinks``), and a batch reads and writes only the parts it
+touches. Nothing is overwritten or deleted, so a
 stop at any point, followed by a restart from the checkpoint, neither loses
 nor repeats input.
 """
@@ -13,11 +14,14 @@ nor repeats input.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from fundspark.sources.sinks import part_of
+
 _LOG_SCHEMA = "batch_id bigint, path string"
 
 
@@ -30,11 +34,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 class BatchLog:
-    """An append-only table of micro-batch outputs, exactly once per batch id."""
+    """An append-only table of micro-batch outputs, exactly once per batch id.
+
+    With a ``key`` its rows lie in the same parts as those of a table kept in
+    parts by that key, and can be read part by part.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, key: Column | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.key = key
 
     def _records(self) -> DataFrame | None:
         try:
@@ -55,20 +64,26 @@ class BatchLog:
         if self.has(batch_id):
             return False
         path = f"{self.root}/data/batch_id={batch_id}/attempt={uuid.uuid4().hex}"
-        df.write.parquet(path)
+        writer = df.write
+        if self.key is not None:
+            writer = df.withColumn("part", part_of(self.key)).repartition("part").write.partitionBy("part")
+        writer.parquet(path)
         record = self.spark.createDataFrame([(batch_id, path)], _LOG_SCHEMA)
         record.coalesce(1).write.json(f"{self.root}/commits/{batch_id}-{uuid.uuid4().hex[:8]}")
         return True
 
-    def read(self, schema: str) -> DataFrame:
-        """All committed rows (the first record of a batch id wins)."""
+    def read(self, schema: str, only: Sequence[int] | None = None) -> DataFrame:
+        """All committed rows (the first record of a batch id wins), or those of the parts ``only``."""
         rec = self._records()
-        if rec is None:
-            return self.spark.createDataFrame([], schema)
-        paths = [r["path"] for r in rec.groupBy("batch_id").agg(F.min("path").alias("path")).collect()]
+        paths = [] if rec is None else [
+            r["path"] for r in rec.groupBy("batch_id").agg(F.min("path").alias("path")).collect()]
         if not paths:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        kept = schema if self.key is None else f"{schema}, part int"
+        rows = self.spark.read.schema(kept).option("basePath", f"{self.root}/data").parquet(*paths)
+        if only is not None:
+            rows = rows.where(F.col("part").isin(*only))
+        return rows.drop("batch_id", "attempt", "part")
 
 
 def run_stream(

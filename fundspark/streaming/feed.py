@@ -60,14 +60,14 @@ def start_feed_stream(
     def process(batch: DataFrame, batch_id: int) -> None:
         prices, rejects = feed_prices(batch)
         quarantine.append(rejects, batch_id)
-        current = sinks.read_published(spark, state_root, PRICE_TABLE, schema=PRICE_SCHEMA)
-        merged = prices if current is None else current.unionByName(prices)
-        sinks.publish(latest_per_key(merged), state_root, PRICE_TABLE)
+        scheme = F.col("scheme_code")
+        touched = sinks.touched_parts(prices, scheme)
+        current = sinks.read_parts(spark, state_root, PRICE_TABLE, PRICE_SCHEMA, touched)
+        sinks.replace_parts(latest_per_key(current.unionByName(prices)), state_root, PRICE_TABLE, scheme, touched)
 
     return run_stream(source, process, f"{state_root}/checkpoints/feed_prices", available_now)
 
 
-def read_feed_prices(spark: SparkSession, state_root: str) -> DataFrame | None:
+def read_feed_prices(spark: SparkSession, state_root: str) -> DataFrame:
     """The maintained price table (without the fetch id)."""
-    t = sinks.read_published(spark, state_root, PRICE_TABLE, schema=PRICE_SCHEMA)
-    return None if t is None else t.drop("fetch_id")
+    return sinks.read_parts(spark, state_root, PRICE_TABLE, PRICE_SCHEMA).drop("fetch_id")

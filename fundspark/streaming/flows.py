@@ -2,9 +2,9 @@
 
 Each micro-batch cleans its trades, keeps only the cleaned rows not seen
 before (an exact repeat in a later batch is dropped, as in the batch cleaner),
-appends them to the trade log, and recomputes only the (fund, month) groups
-those new rows touch, merging them into the flow table. A trade arriving after
-its month has closed updates that month's row.
+appends them to the trade log, and recomputes the flows of the parts those rows
+fall in. Repeats share their fund, so only these parts of the log are read. A
+trade arriving after its month has closed updates that month's row.
 """
 
 from __future__ import annotations
@@ -55,30 +55,20 @@ def start_flow_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     source = reader.parquet(landing_dir)
-    log = BatchLog(spark, f"{state_root}/trade_log")
+    fund = F.col("amfi_code")
+    log = BatchLog(spark, f"{state_root}/trade_log", fund)
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        clean = clean_transactions(batch)
+        touched = sinks.touched_parts(clean, fund)
         if not log.has(batch_id):
-            seen = log.read(TRADE_SCHEMA)
-            fresh = new_trades(clean_transactions(batch), seen)
-            log.append(fresh, batch_id)
-        all_trades = log.read(TRADE_SCHEMA).drop("_h")
-        touched = clean_transactions(batch).where(F.col("transaction_date").isNotNull()).select(
-            "amfi_code", F.trunc("transaction_date", "month").alias("month")).distinct()
-        keyed = all_trades.withColumn("month", F.trunc("transaction_date", "month"))
-        affected = keyed.join(touched, ["amfi_code", "month"], "left_semi").drop("month")
-        updates = fund_monthly_net_flows(affected)
-        current = sinks.read_published(spark, state_root, FLOW_TABLE, schema=FLOW_SCHEMA)
-        if current is None:
-            merged = updates
-        else:
-            kept = current.join(touched, ["amfi_code", "month"], "left_anti")
-            merged = kept.unionByName(updates)
-        sinks.publish(merged, state_root, FLOW_TABLE)
+            log.append(new_trades(clean, log.read(TRADE_SCHEMA, touched)), batch_id)
+        flows = fund_monthly_net_flows(log.read(TRADE_SCHEMA, touched).drop("_h"))
+        sinks.replace_parts(flows, state_root, FLOW_TABLE, fund, touched)
 
     return run_stream(source, process, f"{state_root}/checkpoints/fund_flows", available_now)
 
 
-def read_fund_flows(spark: SparkSession, state_root: str) -> DataFrame | None:
+def read_fund_flows(spark: SparkSession, state_root: str) -> DataFrame:
     """The maintained monthly flow table."""
-    return sinks.read_published(spark, state_root, FLOW_TABLE, schema=FLOW_SCHEMA)
+    return sinks.read_parts(spark, state_root, FLOW_TABLE, FLOW_SCHEMA)

@@ -1,13 +1,13 @@
 """Keep the clean price table current as raw price lines arrive.
 
 Raw lines land as Parquet files in a folder. Each micro-batch appends its
-lines to the line log and recleans only the funds it touches, from all of
-their lines seen so far, so late lines for earlier dates win the keep-first
-rule or fill gaps exactly as in the batch cleaner. Every series ends at the
-last weekday on or before the latest surviving price date of all funds,
-kept as a small per-fund table of last price dates. Untouched funds keep
-their rows, cut or carried flat to that end: an untouched fund's own prices
-never lie beyond it, so its carried rows are exactly the batch result.
+lines to the line log, kept in parts by fund, and recleans the parts it
+touches from all of their lines seen so far, so late lines for earlier dates
+win the keep-first rule or fill gaps exactly as in the batch cleaner.
+
+The stored series of a fund ends at its own last price. Readers carry all
+series flat to the common end, the last weekday on or before the latest price
+date of all funds, so a new day writes nothing for funds without a new price.
 """
 
 from __future__ import annotations
@@ -42,24 +42,13 @@ def carry_to(clean: DataFrame, end: F.Column) -> DataFrame:
     return kept.unionByName(tail)
 
 
-def update_clean_nav(spark: SparkSession, lines: DataFrame, batch: DataFrame, state_root: str) -> None:
-    """Fold one batch of raw lines (already in ``lines``) into the state."""
-    touched = batch.select(strip("amfi_code").alias("amfi_code")).distinct()
-    mine = lines.join(touched, strip(lines["amfi_code"]).eqNullSafe(touched["amfi_code"]), "left_semi")
-    fresh_ends = select_nav_prices(mine).groupBy("amfi_code").agg(F.max("date").alias("last_price_date"))
-    old_ends = sinks.read_published(spark, state_root, ENDS_TABLE, schema=ENDS_SCHEMA)
-    ends = fresh_ends if old_ends is None else old_ends.join(
-        touched, old_ends["amfi_code"].eqNullSafe(touched["amfi_code"]), "left_anti").unionByName(fresh_ends)
-    ends_version = sinks.stage(ends, state_root, ENDS_TABLE)
-    ends = spark.read.schema(ENDS_SCHEMA).parquet(sinks.version_path(state_root, ENDS_TABLE, ends_version))
-    end = ends.agg(F.max("last_price_date")).scalar()
-    fresh = clean_nav(mine, end_date=end)
-    old = sinks.read_published(spark, state_root, CLEAN_TABLE, schema=CLEAN_SCHEMA)
-    if old is not None:
-        others = old.join(touched, old["amfi_code"].eqNullSafe(touched["amfi_code"]), "left_anti")
-        fresh = carry_to(others, end).unionByName(fresh)
-    sinks.publish(fresh, state_root, CLEAN_TABLE)
-    sinks.commit(spark, state_root, ENDS_TABLE, ends_version)
+def update_clean_nav(lines: DataFrame, touched: list[int], state_root: str) -> None:
+    """Replace the parts ``touched`` of the clean table by what their raw ``lines`` give."""
+    ends = select_nav_prices(lines).groupBy("amfi_code").agg(F.max("date").alias("last_price_date"))
+    own_end = ends.select("amfi_code", last_weekday_on_or_before(F.col("last_price_date")).alias("_end"))
+    clean = clean_nav(lines).join(own_end, "amfi_code").where("nav_date <= _end").drop("_end")
+    sinks.replace_parts(clean, state_root, CLEAN_TABLE, F.col("amfi_code"), touched)
+    sinks.replace_parts(ends, state_root, ENDS_TABLE, F.col("amfi_code"), touched)
 
 
 def start_clean_nav_stream(
@@ -71,15 +60,18 @@ def start_clean_nav_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     source = reader.parquet(landing_dir)
-    lines = BatchLog(spark, f"{state_root}/nav_lines")
+    fund = strip("amfi_code")
+    log = BatchLog(spark, f"{state_root}/nav_lines", fund)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        lines.append(batch, batch_id)
-        update_clean_nav(spark, lines.read(RAW_SCHEMAS["nav_quotes"]), batch, state_root)
+        log.append(batch, batch_id)
+        touched = sinks.touched_parts(batch, fund)
+        update_clean_nav(log.read(RAW_SCHEMAS["nav_quotes"], touched), touched, state_root)
 
     return run_stream(source, process, f"{state_root}/checkpoints/clean_nav", available_now)
 
 
-def read_clean_nav(spark: SparkSession, state_root: str) -> DataFrame | None:
-    """The maintained clean price table."""
-    return sinks.read_published(spark, state_root, CLEAN_TABLE, schema=CLEAN_SCHEMA)
+def read_clean_nav(spark: SparkSession, state_root: str) -> DataFrame:
+    """The maintained clean price table, every series carried to the common end."""
+    end = sinks.read_parts(spark, state_root, ENDS_TABLE, ENDS_SCHEMA).agg(F.max("last_price_date")).scalar()
+    return carry_to(sinks.read_parts(spark, state_root, CLEAN_TABLE, CLEAN_SCHEMA), end)

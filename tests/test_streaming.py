@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from fundspark.operators.cleaning import clean_nav, clean_transactions
 from fundspark.operators.investors import fund_monthly_net_flows
+from fundspark.sources import sinks
 from fundspark.sources.raw import RAW_SCHEMAS
 from fundspark.streaming.feed import feed_prices, latest_per_key, read_feed_prices, start_feed_stream
 from fundspark.streaming.flows import read_fund_flows, start_flow_stream
@@ -120,3 +121,39 @@ def test_feed_stream_keeps_newest_fetch(spark, scratch):
     _same(read_feed_prices(spark, state), latest_per_key(prices).drop("fetch_id"))
     got = {(r.scheme_code, r.nav_date): r.nav for r in read_feed_prices(spark, state).collect()}
     assert got == {("100", dt.date(2024, 5, 1)): 10.5, ("100", dt.date(2024, 4, 30)): 8.0}
+
+
+def _files(folder):
+    return {os.path.join(d, f) for d, _, files in os.walk(folder) for f in files if f.endswith(".parquet")}
+
+
+def test_a_batch_leaves_other_parts_alone(spark, scratch):
+    state, fund = f"{_run_dir(scratch)}/state", F.col("fund")
+    schema = "fund string, nav double"
+    table = spark.createDataFrame([(f"F{i}", float(i)) for i in range(200)], schema)
+    sinks.replace_parts(table, state, "prices", fund, range(sinks.PARTS))
+    before = {r["file"] for r in sinks.read_parts(spark, state, "prices", schema).select(F.input_file_name().alias("file")).collect()}
+    change = spark.createDataFrame([("F7", -1.0)], schema)
+    touched = sinks.touched_parts(change, fund)
+    kept = sinks.read_parts(spark, state, "prices", schema, touched).where("fund != 'F7'")
+    sinks.replace_parts(kept.unionByName(change), state, "prices", fund, touched)
+    now = sinks.read_parts(spark, state, "prices", schema)
+    assert len(touched) == 1 and sorted(map(tuple, now.collect())) == sorted(
+        [(f"F{i}", -1.0 if i == 7 else float(i)) for i in range(200)])
+    after = {r["file"] for r in now.select(F.input_file_name().alias("file")).collect()}
+    assert len(before - after) == len(after - before) == 1
+    # A part whose rows are all gone holds nothing.
+    sinks.replace_parts(change.limit(0), state, "prices", fund, touched)
+    assert sinks.read_parts(spark, state, "prices", schema, touched).count() == 0
+
+
+def test_a_stream_batch_writes_only_its_funds(spark, scratch):
+    run = _run_dir(scratch)
+    landing, state, schema = f"{run}/landing", f"{run}/state", RAW_SCHEMAS["nav_quotes"]
+    _land(spark, [(i, f"F{i}", "2024-01-01", "10") for i in range(30)], schema, landing, 0)
+    start_clean_nav_stream(spark, landing, state).awaitTermination()
+    before = _files(f"{state}/clean_nav")
+    _land(spark, [(99, "F3", "2024-01-05", "12")], schema, landing, 1)
+    start_clean_nav_stream(spark, landing, state).awaitTermination()
+    assert len(_files(f"{state}/clean_nav") - before) == 1
+    assert read_clean_nav(spark, state).where("nav_date = '2024-01-05'").count() == 30
