@@ -203,31 +203,29 @@ def age_distribution(tx: DataFrame) -> DataFrame:
 def sip_amount_box_stats(tx: DataFrame) -> DataFrame:
     """Box-plot statistics of Sip amounts per age group.
 
-    Quartiles use linear interpolation. The exact percentile keeps a count per
-    distinct amount, so its state is bounded by the distinct (whole-rupee)
-    amounts of a group, not by its rows. Whiskers and outliers need the
-    quartiles, which are one row per age group and go back to the rows by a join
-    that adaptive execution broadcasts once it has measured them.
+    Quartiles use linear interpolation. Trades are first counted per age group
+    and amount, which spreads them over all tasks; everything else is found from
+    these counts, of which a group has at most one per whole-rupee amount.
     """
     sip = tx.where((F.col("transaction_type") == "Sip") & F.col("age_group").isNotNull())
-    sip = sip.select("age_group", F.col("amount_inr").cast("double").alias("a"))
-    q = sip.groupBy("age_group").agg(
-        F.percentile("a", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q")
+    counts = sip.groupBy("age_group", F.col("amount_inr").cast("double").alias("a")).agg(F.count(F.lit(1)).alias("_n"))
+    q = counts.groupBy("age_group").agg(
+        F.percentile("a", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("_n")).alias("_q")
     )
     q = q.select(
         "age_group",
         F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"),
     ).withColumn("iqr", F.col("q3") - F.col("q1"))
-    rows = sip.join(q, "age_group")
     lo_fence = F.col("q1") - 1.5 * F.col("iqr")
     hi_fence = F.col("q3") + 1.5 * F.col("iqr")
+    inside = F.col("a").between(lo_fence, hi_fence)
     # No amount lies between a fence and its whisker, so a row is outside the
     # whiskers exactly when it is outside the fences: one pass suffices.
-    out = rows.groupBy("age_group", "q1", "median", "q3").agg(
-        F.count(F.lit(1)).alias("n"),
+    out = counts.join(q, "age_group").groupBy("age_group", "q1", "median", "q3").agg(
+        F.sum("_n").alias("n"),
         F.min(F.when(F.col("a") >= lo_fence, F.col("a"))).alias("whisker_low"),
         F.max(F.when(F.col("a") <= hi_fence, F.col("a"))).alias("whisker_high"),
-        F.count_if((F.col("a") < lo_fence) | (F.col("a") > hi_fence)).alias("outliers"),
+        F.sum(F.when(inside, 0).otherwise(F.col("_n"))).alias("outliers"),
     )
     return out.select(
         "age_group", "n", "q1", "median", "q3", "whisker_low", "whisker_high", "outliers"

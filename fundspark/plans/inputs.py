@@ -5,15 +5,12 @@ table is defined once per job. The clean prices and clean trades feed many
 branches of a job (as-of price lookups, last prices, the global last date),
 and their plans hold windows and a scalar subquery that Spark would
 otherwise re-run in every branch, so they are written once per job as
-Parquet tables under the session's ``spark.checkpoint.dir``: a reliable copy
-on the shared file system that also cuts the lineage, so a lost executor
-re-reads it instead of recomputing the cleaning. Without a checkpoint folder
-the tables stay lazy plans.
+Parquet tables in the session's shared folder: a reliable copy that also cuts the lineage, so a lost executor
+re-reads it instead of recomputing the cleaning.
 """
 
 from __future__ import annotations
 
-import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,24 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fundspark.operators import cleaning as C
 from fundspark.operators import metrics as M
 from fundspark.sources.raw import read_raw
-
-
-def materialize(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once as a Parquet table under the session's checkpoint
-    folder and read back, or ``df`` itself when no checkpoint folder is set.
-
-    Writing a table computes the plan once (an eager ``checkpoint()`` runs it
-    twice, once to count and once to save), and the copy is columnar, so the
-    branches that read it prune columns and push filters into the scan. Each
-    call writes a new folder; nothing is overwritten.
-    """
-    spark = df.sparkSession
-    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not folder:
-        return df
-    path = f"{folder.rstrip('/')}/fundspark-tables/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+from fundspark.sources.sinks import written_once
 
 
 class Inputs:
@@ -57,7 +37,7 @@ class Inputs:
 
     @cached_property
     def nav(self) -> DataFrame:
-        return materialize(C.clean_nav(self.raw("nav_quotes")), "clean_nav")
+        return written_once(C.clean_nav(self.raw("nav_quotes")), "clean_nav")
 
     @cached_property
     def returns(self) -> DataFrame:
@@ -69,7 +49,7 @@ class Inputs:
 
     @cached_property
     def trades(self) -> DataFrame:
-        return materialize(C.clean_transactions(self.raw("investor_trades")), "clean_trades")
+        return written_once(C.clean_transactions(self.raw("investor_trades")), "clean_trades")
 
     @cached_property
     def performance(self) -> DataFrame:

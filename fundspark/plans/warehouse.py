@@ -1,8 +1,8 @@
 """Warehouse load, dashboard export and feed ingest.
 
-The query functions (``load_star_schema``, ``export_dashboard_tables``,
-``ingest_nav_feed``) return their results without writing. The ``run_*``
-functions perform the writes through versioned tables
+``load_star_schema``, ``export_dashboard_tables`` and ``ingest_nav_feed`` write to
+the shared folder and return what they did; the ``run_*`` functions write to a
+folder of the caller's. All writes go through versioned tables
 (``fundspark.sources.sinks``): data is staged, validated, then committed, so a
 failed table keeps its previous contents.
 """

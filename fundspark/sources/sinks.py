@@ -177,10 +177,29 @@ def read_parts(
     return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the driver and all executors see: the checkpoint folder, else the warehouse."""
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
+    return folder.rstrip("/")
+
+
 def published_root(spark: SparkSession) -> str:
     """The shared folder for tables whose caller names none."""
-    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
-    return f"{folder.rstrip('/')}/fundspark-published"
+    return f"{shared_folder(spark)}/fundspark-published"
+
+
+def written_once(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as a Parquet table in the shared folder and read back.
+
+    Writing a table computes the plan once (an eager ``checkpoint()`` runs it
+    twice, once to count and once to save), and the copy is columnar, so the
+    branches that read it prune columns and push filters into the scan. Each
+    call writes a new folder; nothing is overwritten.
+    """
+    spark = df.sparkSession
+    path = f"{shared_folder(spark)}/fundspark-tables/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def publish_and_read(df: DataFrame, name: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import numpy as np
 import pandas as pd
@@ -17,7 +18,7 @@ def test_row_ids_are_dense_and_follow_buckets(spark):
     # One hot key holds most rows, as a skewed bucket would.
     rows = [("hot", i) for i in range(500)] + [("a", i) for i in range(7)] + [("z", 1), ("z", 1)]
     df = spark.createDataFrame(rows, "k string, v int")
-    out = with_row_ids(df, ["k"], ["v"], salt_buckets=8).toPandas()
+    out = with_row_ids(df, ["k"], ["v"]).toPandas()
     assert sorted(out["id"]) == list(range(1, len(rows) + 1))
     spans = out.groupby("k")["id"].agg(["min", "max"]).sort_index()
     assert spans.loc["a", "max"] < spans.loc["hot", "min"]
@@ -159,3 +160,18 @@ def test_an_amount_too_large_to_store_is_dropped(spark):
     given = [{"line_no": i, "amount_inr": amount} for i, amount in enumerate(["1e30", "500"])]
     rows = [tuple(values.get(field.name) for field in schema) for values in given]
     assert [r.amount_inr for r in clean_transactions(spark.createDataFrame(rows, schema)).collect()] == [500]
+
+
+def test_average_ranks_range_by_range(spark):
+    from fundspark.operators.scoring import average_ranks
+
+    rng = np.random.default_rng(4)
+    values = [None if v > 8 else float(v) for v in rng.exponential(3, 500).round(1)] + [-0.5, 1e9]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v double")
+    ranked = average_ranks(df, {"up": ("v", True), "down": ("v", False)}, block=60)
+    got = ranked.orderBy("i").toPandas()
+    known = pd.Series(values, dtype=float)
+    pd.testing.assert_series_equal(got["up"], known.rank(), check_names=False)
+    pd.testing.assert_series_equal(got["down"], known.rank(ascending=False), check_names=False)
+    plan = ranked._jdf.queryExecution().optimizedPlan().toString()
+    assert "windowspecdefinition" in plan and not re.search(r"windowspecdefinition\(\S+ (ASC|DESC)", plan)
