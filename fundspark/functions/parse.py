@@ -1,8 +1,8 @@
 """Lenient parsers: bad input becomes null, never an error.
 
 Raw exports carry numbers and dates as text. ``try_cast`` alone is not
-lenient enough (it accepts ``NaN`` and ``Infinity``), so numbers must match an
-explicit decimal pattern first and dates an explicit shape.
+strict enough (it accepts ``NaN`` and ``Infinity``), so numbers must hold no other
+characters than decimal ones and dates must have an exact shape.
 """
 
 from __future__ import annotations
@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from fundspark.functions.text import strip
 
-# A decimal number: optional sign, digits with an optional fraction, optional exponent.
-NUMBER_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
-# An ISO date and an ISO month, exactly.
-DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
+# The characters of decimal numbers. A text of these alone that can be cast is a
+# number with an optional sign, fraction and exponent.
+NUMBER_CHARACTERS = "0123456789.-+eE"
+# An ISO month, exactly.
 MONTH_PATTERN = r"^\d{4}-\d{2}$"
 
 
@@ -29,14 +29,17 @@ def parse_number(c: Column | str, dtype: str = "double") -> Column:
     ``dtype='bigint'`` truncates a fractional value towards zero.
     """
     s = strip(_col(c))
-    value = F.when(s.rlike(NUMBER_PATTERN), s.try_cast("double"))
+    value = F.when(F.trim(s, F.lit(NUMBER_CHARACTERS)) == "", s.try_cast("double"))
     return value if dtype == "double" else value.try_cast(dtype)
 
 
 def parse_date(c: Column | str) -> Column:
     """Text that is a valid ``yyyy-MM-dd`` calendar date, as a date; otherwise null."""
     s = _col(c)
-    return F.when(s.rlike(DATE_PATTERN), F.try_to_date(s, "yyyy-MM-dd"))
+    # A cast also takes shorter parts, space and times, so the places of the dashes and both ends are checked.
+    year, dashes, end = F.substring(s, 1, 4), F.concat(F.substring(s, 5, 1), F.substring(s, 8, 1)), F.substring(s, 10, 1)
+    shaped = (F.length(s) == 10) & (year > "0000") & (dashes == "--") & end.between("0", "9")
+    return F.when(shaped, s.try_cast("date"))
 
 
 def parse_month(c: Column | str) -> Column:

@@ -37,7 +37,7 @@ class Inputs:
 
     @cached_property
     def nav(self) -> DataFrame:
-        return written_once(C.clean_nav(self.raw("nav_quotes")), "clean_nav")
+        return written_once(C.clean_nav(self.raw("nav_quotes")), "clean_nav", bucket_by="amfi_code")
 
     @cached_property
     def returns(self) -> DataFrame:

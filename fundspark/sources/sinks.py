@@ -188,18 +188,28 @@ def published_root(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/fundspark-published"
 
 
-def written_once(df: DataFrame, name: str) -> DataFrame:
+def written_once(df: DataFrame, name: str, bucket_by: str | None = None) -> DataFrame:
     """``df`` written as a Parquet table in the shared folder and read back.
 
+    With ``bucket_by`` its rows are stored by a hash of that column, in as many
+    buckets as a shuffle has partitions, so later windows, groups and joins by
+    it need no shuffle of this table.
+
     Writing a table computes the plan once (an eager ``checkpoint()`` runs it
     twice, once to count and once to save), and the copy is columnar, so the
     branches that read it prune columns and push filters into the scan. Each
     call writes a new folder; nothing is overwritten.
     """
     spark = df.sparkSession
-    path = f"{shared_folder(spark)}/fundspark-tables/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    table = f"{name}_{uuid.uuid4().hex}"
+    path = f"{shared_folder(spark)}/fundspark-tables/{table}"
+    if bucket_by is None:
+        df.write.parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    stored = df.repartition(buckets, bucket_by).write.bucketBy(buckets, bucket_by)
+    stored.option("path", path).format("parquet").saveAsTable(table)
+    return spark.table(table)
 
 
 def publish_and_read(df: DataFrame, name: str) -> DataFrame:

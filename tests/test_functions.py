@@ -78,3 +78,31 @@ def test_rounding_rules(spark):
         half_up0 = math.copysign(math.floor(abs(v) + 0.5), v) + 0.0
         assert r["u0"] == half_up0
         assert math.copysign(1.0, r["e2"]) == 1.0 or r["e2"] != 0.0
+
+
+def test_parsers_match_exact_patterns(spark):
+    """Texts made up of the characters that matter, against plain patterns."""
+    import datetime as dt
+    import random
+    import re
+
+    from fundspark.functions import parse_date, parse_number, strip, title_case
+
+    rng = random.Random(7)
+    texts = {"".join(rng.choices("012-.+eE dfNxX\t", k=rng.randint(0, 8))) for _ in range(3000)}
+    texts |= {"NaN", "Infinity", "-inf", "1d", "1f", "0x10", "1_0", "١", "1e400", "1e-400", " 1　", "0.1", "1e5", "."}
+    shapes = {"".join(rng.choices("0012-- +T", k=rng.choice([9, 10, 10, 10, 11]))) for _ in range(3000)}
+    shapes |= {"2024-02-29", "2023-02-29", "2024-1-01 ", " 2024-1-01", "2024-01-1 ", "2024-01-1\t", "12024-1-01", "0000-01-01", "2024-01-0a",
+               "2024-01-01", "0001-01-01", "9999-12-31", "+2024-1-01", "2024-01-31", "2024-04-31", "2024-01-1T"}
+    words = {"sip", " lump-sum ", "LUMP SUM", "o'neil", "été", "a1b", "", "x", "mixedCASE words", "stp　"}
+    df = spark.createDataFrame([(t,) for t in sorted(texts | shapes | words)], "t string")
+    number = re.compile(r"[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?", re.ASCII)
+    for r in df.select("t", parse_number("t").alias("n"), parse_date("t").alias("d"), strip("t").alias("s"), title_case("t").alias("w")).collect():
+        assert r["s"] == r["t"].strip(), repr(r["t"])
+        assert r["w"] == r["t"].strip().title(), repr(r["t"])
+        assert r["n"] == (float(r["s"]) if number.fullmatch(r["s"]) else None), repr(r["t"])
+        try:
+            expected = dt.date.fromisoformat(r["t"]) if re.fullmatch(r"\d{4}-\d\d-\d\d", r["t"], re.ASCII) else None
+        except ValueError:
+            expected = None
+        assert r["d"] == expected, repr(r["t"])
