@@ -175,3 +175,14 @@ def test_average_ranks_range_by_range(spark):
     pd.testing.assert_series_equal(got["down"], known.rank(ascending=False), check_names=False)
     plan = ranked._jdf.queryExecution().optimizedPlan().toString()
     assert "windowspecdefinition" in plan and not re.search(r"windowspecdefinition\(\S+ (ASC|DESC)", plan)
+
+
+def test_two_rates_close_to_each_other():
+    from fundspark.operators.investors import xirr_batch
+
+    # Flows made up to balance at both rates: -1 * (v - 1 / 1.12) * (v - 1 / 1.18), by powers of v.
+    for first, second in ((0.12, 0.18), (0.121, 0.127), (-0.34, -0.31)):
+        one, other = 1 / (1 + first), 1 / (1 + second)
+        found = xirr_batch([[0, 365, 730]], [[-1000 * one * other, 1000 * (one + other), -1000]])[0]
+        assert abs(found - min(first, second, key=abs)) < 1e-6
+    assert np.isnan(xirr_batch([[0, 365, 730]], [[-1000, 1500, -1000]])[0])
