@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundspark.llm.recovery import checkpointed
+from fundspark.llm.sizes import broadcast_if_small
 
 # Verdicts for a host with its subdomains, from a path on.
 RULES = {
@@ -77,47 +78,46 @@ def filter_urls(pages: DataFrame, url: str = "url", rules: dict[str, str] = RULE
     features they see how often addresses with the same host ending and with
     the same first part of the path are blocked among all that rules decide.
 
-    Columns of these names are replaced. Null and malformed addresses have an
+    Columns of these names are replaced, all others stay as they are. Null and malformed addresses have an
     empty host and path and count as the empty address. Where the rules decide
     no address, or all alike, there is nothing to learn and the rest is allowed.
     """
-    address = F.coalesce(F.col(url), F.lit(""))
-    host, path = host_and_path(address)
-    pages = pages.drop("host", "path", "rule", "verdict", "blocked").withColumns({"host": host, "path": path})
-    judged = pages.withColumn("_rule", longest_rule(F.col("host"), F.col("path"), rules))
+    kept = [F.col(f"`{c}`") for c in pages.columns if c not in ("host", "path", "rule", "verdict", "blocked")]
+    judged = pages.select(F.struct(*kept).alias("page"), F.coalesce(F.col(url), F.lit("")).alias("address"))
+    host, path = host_and_path(F.col("address"))
+    judged = judged.withColumns({"host": host, "path": path})
     judged = judged.withColumns({
-        "_suffix": F.substring_index("host", ".", -1),
-        "_part": F.regexp_extract("path", "^/([^/]*)", 1),
+        "decided": longest_rule(F.col("host"), F.col("path"), rules),
+        "suffix": F.substring_index("host", ".", -1),
+        "part": F.regexp_extract("path", "^/([^/]*)", 1),
     })
-    known = judged.where("_rule is not null").select(
-        address.alias("_url"), "host", "path", "_suffix", "_part", (F.col("_rule.verdict") == "block").cast("double").alias("label")
+    known = judged.where("decided is not null").select(
+        "address", "host", "path", "suffix", "part", (F.col("decided.verdict") == "block").cast("double").alias("label")
     )
     known = checkpointed(known.distinct())
-    result = ["rule", "verdict", "blocked"]
-    rule = {"rule": F.col("_rule.rule")}
     if known.select("label").distinct().count() < 2:
-        decided = judged.withColumns(
-            rule | {"verdict": F.coalesce("_rule.verdict", F.lit("allow")), "blocked": F.lit(None).cast("double")}
-        )
-        return decided.select(*pages.columns, *result)
+        verdict = F.coalesce("decided.verdict", F.lit("allow")).alias("verdict")
+        return judged.select("page.*", "host", "path", "decided.rule", verdict, F.lit(None).cast("double").alias("blocked"))
+    # Most addresses may share one host ending, so these joins should not shuffle by it.
     rates = {
-        name: known.groupBy(key).agg(((F.sum("label") + 0.5) / (F.count("*") + 1)).alias(name))
-        for key, name in (("_suffix", "suffix_blocked"), ("_part", "word_blocked"))
+        key: broadcast_if_small(known.groupBy(key).agg(((F.sum("label") + 0.5) / (F.count("*") + 1)).alias(name)))
+        for key, name in (("suffix", "suffix_blocked"), ("part", "word_blocked"))
     }
 
-    def described(rows: DataFrame, address: Column) -> DataFrame:
-        rows = rows.withColumns(lexical_features(address, F.col("host"), F.col("path")))
-        for key, (name, rate) in zip(("_suffix", "_part"), rates.items()):
-            rows = rows.join(rate, key, "left").fillna(0.5, [name])
-        return VectorAssembler(inputCols=FEATURES, outputCol="_features").transform(rows)
+    def described(rows: DataFrame) -> DataFrame:
+        rows = rows.withColumns(lexical_features(F.col("address"), F.col("host"), F.col("path")))
+        for key, rate in rates.items():
+            rows = rows.join(rate, key, "left")
+        rows = rows.fillna(0.5, ["suffix_blocked", "word_blocked"])
+        return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows)
 
-    trees = GBTClassifier(featuresCol="_features", labelCol="label", maxIter=10, maxDepth=4, seed=1)
-    by_hash = F.xxhash64("_url"), F.col("_url")
-    training = described(known.orderBy(*by_hash).limit(training_rows), F.col("_url"))
+    trees = GBTClassifier(labelCol="label", maxIter=10, maxDepth=4, seed=1)
+    by_hash = F.xxhash64("address"), F.col("address")
+    training = described(known.orderBy(*by_hash).limit(training_rows))
     # The joins leave the rows in any order, on which the trees' split points would depend.
     model = trees.fit(training.repartition(1).sortWithinPartitions(*by_hash))
-    model.setPredictionCol("").setRawPredictionCol("").setProbabilityCol("_chance")
-    scored = model.transform(described(judged, address))
-    chance = F.when(F.col("_rule").isNull(), vector_to_array("_chance")[1])
-    verdict = F.coalesce("_rule.verdict", F.when(chance > 0.5, "block").otherwise("allow"))
-    return scored.withColumns(rule | {"verdict": verdict, "blocked": chance}).select(*pages.columns, *result)
+    model.setPredictionCol("").setRawPredictionCol("").setProbabilityCol("chance")
+    chance = F.when(F.col("decided").isNull(), vector_to_array("chance")[1])
+    verdict = F.coalesce("decided.verdict", F.when(chance > 0.5, "block").otherwise("allow"))
+    scored = model.transform(described(judged))
+    return scored.select("page.*", "host", "path", "decided.rule", verdict.alias("verdict"), chance.alias("blocked"))
