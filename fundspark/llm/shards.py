@@ -10,6 +10,7 @@ to end, or from any record on.
 from __future__ import annotations
 
 import base64
+import re
 import uuid
 from collections.abc import Iterator
 
@@ -24,6 +25,8 @@ from pyspark.sql import functions as F
 from fundspark.llm.recovery import checkpointed
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The tokenizer's pattern looks back over a whole run of blanks, so it gets long runs in parts.
+LONG_BLANKS = re.compile(r"\s{4096}")
 RECORD_TOKENS = 2048
 SHARD_BYTES = 32 << 20
 TASK_SEQUENCES = 1 << 32
@@ -51,6 +54,12 @@ def permuted(numbers: np.ndarray, size: int, key: int, rounds: int = 4) -> np.nd
     return out.astype(np.int64)
 
 
+def text_ids(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    """The ids of a text, which decode to it; runs of 4096 blanks and more are encoded in parts."""
+    cuts = [0, *(found.end() for found in LONG_BLANKS.finditer(text)), len(text)]
+    return [i for start, end in zip(cuts, cuts[1:]) for i in encoding.encode_ordinary(text[start:end])]
+
+
 def write_shards(
     documents: DataFrame,
     folder: str,
@@ -69,7 +78,8 @@ def write_shards(
     Records are ``tokens`` 16-bit little-endian integers. Columns: ``slot``, the
     sequence's place in the training order from 0; ``path`` and ``record``,
     where it is stored; ``n_tokens`` without the filling; ``doc_ids`` of the
-    texts in it. No documents give no shards.
+    texts in it. Repeated rows are written as often as they occur. No documents
+    give no shards.
 
     A shard appears under its name only when complete, so a lost task leaves
     at most an unfinished file with a name of its own. The order depends on the
@@ -103,7 +113,7 @@ def write_shards(
         for batch in batches:
             id_type = batch.column(0).type
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                ids = np.array([*encoding.encode_ordinary(text or ""), end], "<u2")
+                ids = np.array([*text_ids(encoding, text or ""), end], "<u2")
                 while ids.size:
                     part, ids = ids[: tokens - filled], ids[tokens - filled :]
                     open_ids.append(part)
@@ -148,7 +158,7 @@ def write_shards(
 
     cut = documents.select(doc_id, text).mapInArrow(sequences, f"order bigint, record binary, n_tokens int, doc_ids array<{kind}>")
     shard = F.floor(F.col("order") / (domain / shards)).cast("int")
-    dealt = cut.select(shard.alias("shard"), "*").repartition(int(shards), "shard").sortWithinPartitions("shard", "order")
+    dealt = cut.select(shard.alias("shard"), "*").repartitionById(int(shards), "shard").sortWithinPartitions("shard", "order")
     written = checkpointed(dealt.mapInArrow(write, f"shard int, record bigint, n_tokens int, doc_ids array<{kind}>"))
     before, starts = 0, []
     for row in written.groupBy("shard").count().orderBy("shard").toLocalIterator():
