@@ -268,9 +268,10 @@ def score_documents(
     the empty text. Each text ends with one end token. One row per input row:
     ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (tokens that occur in
     training texts), ``train_tokens``, ``base_score`` (log10 probability by
-    smoothed token frequency) and ``score`` (by the byte contexts; the end has
-    its share of all tokens, and naming one of several tries its cost). Without
-    training texts nothing is known and every byte is equally likely.
+    smoothed token frequency) and ``score`` (by the byte contexts; before each
+    token the text goes on or ends, by the share of ends among all tokens, and
+    naming one of several tries has its cost). Without training texts nothing is
+    known: every byte is equally likely, and so are end and going on.
 
     ``group`` is the training texts' group; the 255 with the most texts have
     tries of their own, and the rest, null among them, share one.
@@ -309,7 +310,7 @@ def score_documents(
     parts = 1 + distinct // PART_WORDS
     tokens, distinct = tokens + ends, distinct + (ends > 0)
     floor = math.log10(tokens + 0.1 * (distinct + 1))
-    end_score = math.log10(ends / tokens) if ends else -math.log10(256)
+    end_score, word_score = math.log10((ends + 1) / (tokens + 2)), math.log10((tokens - ends + 1) / (tokens + 2))
     sizes = guides.groupby("group")["n"].sum()
     tries = np.array(sizes.index.tolist() or [0])
     guide_words = pa.array(guides["word"].drop_duplicates(), pa.string())
@@ -347,6 +348,7 @@ def score_documents(
         score_of = np.append(common_scores, 0.0)
         for batch in batches:
             words, groups, code, rows = coded(batch.column(1))
+            n_words = np.bincount(rows, minlength=batch.num_rows)
             keys = np.fromiter(map(xxhash.xxh64_intdigest, words.to_pylist(), groups.tolist()), np.uint64, len(words))
             keys = keys.view(np.int64)
             place = _places(common_keys, keys)[code]
@@ -357,10 +359,10 @@ def score_documents(
                 [
                     batch.column(0),
                     batch.column(2),
-                    pa.array(np.bincount(rows, minlength=batch.num_rows) + 1),
+                    pa.array(n_words + 1),
                     pa.array(add(known_of).astype(np.int64) + (ends > 0)),
                     pa.array(add(base_of) + math.log10(ends + 0.1) - floor),
-                    pa.array(add(score_of) + end_score - math.log10(len(tries))),
+                    pa.array(add(score_of) + n_words * word_score + end_score - math.log10(len(tries))),
                     pa.ListArray.from_arrays(bounds, pa.array(keys[code[rare]])),
                 ],
                 ["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score", "rare"],

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import base64
 import json
 import math
 import os
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import functions as F
 
 from fundspark.llm import licenses, ppm, queries, shards, tool_calls, url_filter, winnowing
@@ -72,8 +74,8 @@ def test_dealt_out_trie_scores_like_a_plain_one(spark):
                 for k in range(min(ppm.ORDER, i) + 1):
                     seen = successors.setdefault(word[i - k : i], {})
                     seen[word[i]] = seen.get(word[i], 0) + 1
-    end = math.log10(6 / (6 + 360))
-    expected = [end + sum(plain_word_score(successors, w) for w in t.split()) for t in texts]
+    end, word = math.log10(7 / 368), math.log10(361 / 368)
+    expected = [end + sum(word + plain_word_score(successors, w) for w in t.split()) for t in texts]
     for share in (2.0**-20, 2.0):  # all words looked up, and all joined
         found = ppm.score_documents(documents(spark, texts), held_out, common_share=share).orderBy("doc_id").collect()
         np.testing.assert_allclose([r.score for r in found], expected)
@@ -93,6 +95,15 @@ def test_scores_of_odd_texts(spark):
     assert ppm.score_documents(documents(spark, TEXTS).limit(0), held_out).count() == 0
 
 
+def test_probabilities_of_texts_sum_to_at_most_one(spark):
+    texts = ["a"] * 50 + ["", "a a", "a a a", "a a a a", "b"]
+    found = ppm.score_documents(documents(spark, texts), F.col("doc_id") >= 50).where("doc_id >= 49").collect()
+    assert 0.8 < sum(10**r.score for r in found) < 1
+    base = {r.doc_id: r.base_score for r in found}
+    c, total = 50.1, 100 + 0.1 * 3  # 50 words, 50 ends, two distinct
+    assert math.isclose(base[51], math.log10(c / total) * 3) and math.isclose(base[54], math.log10(0.1 * c / total**2))
+
+
 def test_shared_passages_share_a_hash(spark):
     rng = np.random.default_rng(1)
     noise = ["".join(rng.choice(list("abcdefgh "), 700)) for _ in range(4)]
@@ -148,6 +159,41 @@ def test_address_rates_count_all_that_rules_decide(spark):
     assert [found[f"http://else.com/{p}"] for p in parts] == ["allow", "block"] * 100
 
 
+def test_addresses_keep_their_other_columns(spark):
+    urls = ["http://a.com/x", "http://b.net/es/y", "http://c.org/z"]
+    pages = spark.createDataFrame([(u, "kept", i, None) for i, u in enumerate(urls)],
+                                  "url string, entropy string, suffix_blocked int, address string")
+    found = url_filter.filter_urls(pages).orderBy("suffix_blocked").collect()
+    assert [(r.url, r.entropy, r.suffix_blocked, r.address) for r in found] == [(u, "kept", i, None) for i, u in enumerate(urls)]
+    assert [r.blocked is None for r in found] == [True, True, False]
+    assert url_filter.filter_urls(pages.limit(0)).count() == 0
+
+
+def test_shards_give_every_text_back(spark, scratch):
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    texts = [*TEXTS, " " * 1_000_000 + "x", "a" + "\n \t" * 5000 + "b"]
+    found = shards.write_shards(documents(spark, texts).coalesce(1), f"file://{scratch}/texts", ranks, shard_bytes=100_000)
+    found = found.orderBy("slot").collect()
+    read = {p: list(shards.read_records(p)) for p in {r.path for r in found}}
+    order = shards.permuted(np.arange(len(found)), shards.TASKS * shards.TASK_SEQUENCES, 1)
+    in_order = [found[slot] for slot in np.argsort(np.argsort(order))]
+    with open(ranks, "rb") as file:
+        words = {int(rank): base64.b64decode(word) for word, rank in map(bytes.split, file)}
+    words[max(words) + 1] = b"\0"  # ends a text
+    ids = np.concatenate([read[r.path][r.record][: r.n_tokens] for r in in_order])
+    assert b"".join(words[i] for i in ids.tolist()).decode().split("\0") == [*(t or "" for t in texts), ""]
+    assert shards.write_shards(documents(spark, texts).limit(0), f"file://{scratch}/none", ranks).count() == 0
+
+
+def test_long_runs_of_blanks_decode_to_themselves():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
+        ranks = {base64.b64decode(word): int(rank) for word, rank in map(bytes.split, file)}
+    encoding = tiktoken.Encoding("ranks", pat_str=shards.SPLIT, mergeable_ranks=ranks, special_tokens={})
+    for text in (" " * 1_000_000 + "x", "a" + "\n \t" * 5000 + "b", "", " " * 4096):
+        assert encoding.decode(shards.text_ids(encoding, text)) == text
+    assert shards.text_ids(encoding, "a  b \n c") == encoding.encode_ordinary("a  b \n c")
+
+
 def test_shards_hold_every_token_once(spark, scratch):
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     frame = documents(spark, TEXTS * 3).repartition(3)
@@ -192,3 +238,23 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
 def test_near_edits_are_closer_than_neighbours(spark, small_dir):
     found = queries.winnowed_fingerprints(spark, small_dir).where("n_chars > 500")
     assert found.where("near_edited <= near_next").count() <= 0.1 * found.count()
+
+
+def test_no_tool_call_is_lost(spark):
+    call = lambda arguments, after="null": '{"tool_calls": [{"id": "a", "name": "add", "after": %s, "arguments": %s}]}' % (after, arguments)
+    answer = lambda content: '{"tool_call_id": "a", "content": %s}' % content
+    rows = [
+        (1, 1, "assistant", call('{"x": 1, "x": 2}')), (1, 2, "tool", answer("1")), (1, 9000, "assistant", call('"{\\"x\\": 5}"')),
+        (1, 9000, "tool", answer('{"k": 1, "k": 2}')), (1, 20000, "tool", answer('"7"')), (2, None, "assistant", call("{}")),
+        (None, 1, "assistant", call("null")), (1, 30000, "assistant", call('{"x": 1}')), (1, 30000, "assistant", call('{"x": 1}')),
+    ]
+    messages = spark.createDataFrame(rows, "conv_id int, turn int, role string, text string")
+    tools = spark.createDataFrame([("add", "x", "number", True)], "tool string, parameter string, type string, required boolean")
+    found = tool_calls.link_tool_calls(messages, tools).orderBy("conv_id", "turn").collect()
+    assert [(r.conv_id, r.turn, r.status, r.n_results, r.errors) for r in found] == [
+        (None, 1, "unanswered", 0, ["missing x"]), (1, 1, "linked", 2, ["malformed arguments"]), (1, 9000, "linked", 1, []),
+        (1, 30000, "unanswered", 0, []), (1, 30000, "unanswered", 0, []), (2, None, "unanswered", 0, ["missing x"]),
+    ]
+    assert json.loads(found[1].json)["arguments"].replace(" ", "") == '{"x":1,"x":2}'
+    assert json.loads(found[2].json) == {"arguments": {"x": 5}, "id": "a", "name": "add", "result": "7"}
+    assert tool_calls.link_tool_calls(messages.limit(0), tools).count() == 0
