@@ -140,11 +140,9 @@ def _depths(calls: DataFrame) -> DataFrame:
         if not steps.where("after is not null").limit(1).count():
             break
         above = steps.select(F.col("_call").alias("after"), F.col("after").alias("next"), F.col("depth").alias("more"))
-        steps = checkpointed(
-            steps.join(above, "after", "left").select(
-                "_call", F.col("next").alias("after"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth")
-            )
-        )
+        further = steps.where("after is not null").join(above, "after")
+        further = further.select("_call", F.col("next").alias("after"), (F.col("depth") + F.col("more")).alias("depth"))
+        steps = checkpointed(steps.where("after is null").unionByName(further))
     return steps.select("_call", F.when(F.col("after").isNull(), F.col("depth")).alias("depth"))
 
 
