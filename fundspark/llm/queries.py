@@ -18,6 +18,7 @@ from fundspark.llm.importance import sample_by_importance
 from fundspark.llm.licenses import scan_licenses
 from fundspark.llm.packing import pack
 from fundspark.llm.ppm import score_documents
+from fundspark.llm.recovery import checkpointed
 from fundspark.llm.shards import write_shards
 from fundspark.llm.simhash import near_duplicates
 from fundspark.llm.tokens import token_pieces, word_token_ids
@@ -47,11 +48,11 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as token pieces packed into sequences of at most 2048 tokens."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return pack(document_pieces(table(spark, data_dir, "documents"), tokenizer), SEQUENCE_TOKENS)
+    return pack(document_pieces(table(spark, data_dir, "documents"), tokenizer).drop("ids"), SEQUENCE_TOKENS)
 
 
 def document_pieces(documents: DataFrame, tokenizer_file: str, size: int = SEQUENCE_TOKENS) -> DataFrame:
-    """The documents' token pieces: place in the document, length and checksum of the ids."""
+    """The documents' token pieces: place in the document, length, checksum and the 32-bit little-endian ids."""
     ids = documents.select("doc_id", word_token_ids(F.col("text"), tokenizer_file).alias("ids"))
     pieces = ids.select("doc_id", F.posexplode(token_pieces(F.col("ids"), size)).alias("piece", "ids"))
     return pieces.select(
@@ -60,9 +61,19 @@ def document_pieces(documents: DataFrame, tokenizer_file: str, size: int = SEQUE
         (F.col("piece").cast("bigint") * size).alias("start"),
         (F.octet_length("ids") / 4).cast("bigint").alias("length"),
         F.crc32("ids").alias("ids_crc32"),
+        "ids",
     )
 
 
+def packed_with_ids(documents: DataFrame, tokenizer_file: str, size: int = SEQUENCE_TOKENS) -> DataFrame:
+    """The documents' token pieces with their ids, training sequence and place in it.
+
+    Only the pieces' lengths are sorted; the ids join them afterwards.
+    """
+    pieces = checkpointed(document_pieces(documents, tokenizer_file, size)).withColumn("_piece", F.monotonically_increasing_id())
+    return pack(pieces.drop("ids"), size).join(pieces.select("_piece", "ids"), "_piece").drop("_piece")
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document the benchmark items whose ten-word windows it contains."""
     found = find_contamination(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))

@@ -192,9 +192,13 @@ def without_near_duplicates(
 ) -> DataFrame:
     """The documents with one kept, that of the smallest id, per group of near copies.
 
-    Of repeated rows with one id, one stays. Documents without an id stay.
+    Different texts that share an id are told apart, and documents without an
+    id come last in their group. Of rows that repeat both id and text, one stays.
     """
-    groups = near_duplicates(documents, text, doc_id, words, max_bits)
-    spare = groups.where(F.col(doc_id) != F.col("component_id")).select(doc_id).distinct()
-    named = documents.where(F.col(doc_id).isNotNull()).join(spare, doc_id, "left_anti")
-    return named.dropDuplicates([doc_id]).unionByName(documents.where(F.col(doc_id).isNull())).select(documents.columns)
+    name = F.coalesce(F.concat(F.lit("+"), F.col(doc_id).cast("string")), F.lit("-"))
+    key = F.md5(F.concat_ws("\n", name, F.coalesce(text, F.lit(""))))
+    place = F.struct(F.col(doc_id).isNull().alias("unnamed"), F.col(doc_id).alias("id"), key.alias("key"))
+    groups = near_duplicates(documents.select(text, place.alias("_place")), text, "_place", words, max_bits)
+    first = groups.where("_place.key = component_id.key").select("_place.key").distinct()
+    kept = documents.select(key.alias("key"), F.struct("*").alias("document")).join(first, "key", "left_semi")
+    return kept.dropDuplicates(["key"]).select("document.*")

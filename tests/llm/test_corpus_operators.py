@@ -143,10 +143,15 @@ def test_links_join_a_crowded_neighbourhood(spark, block):
 def test_one_of_each_group_of_copies_stays(spark):
     text = "a long enough text that was copied word for word by others"
     documents = spark.createDataFrame(
-        [(3, text), (1, text), (2, "something else entirely is written here"), (1, text), (None, text)], "doc_id bigint, text string"
+        [(3, text), (1, text), (2, "something else entirely is written here"), (1, text), (None, text),
+         (2, "another text that only has the same number as the one before"), (None, "a text without any number stays as well")],
+        "doc_id bigint, text string",
     )
     kept = simhash.without_near_duplicates(documents)
-    assert sorted((r.doc_id or 0 for r in kept.collect())) == [0, 1, 2]
+    assert kept.columns == documents.columns
+    assert sorted((r.doc_id or 0, r.text[:9]) for r in kept.collect()) == [
+        (0, "a text wi"), (1, "a long en"), (2, "another t"), (2, "something")
+    ]
 
 
 def test_components_of_a_long_path(spark):
@@ -158,7 +163,7 @@ def test_components_of_a_long_path(spark):
 def test_packing_keeps_every_token_in_few_sequences(spark, odd_dir):
     tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     texts = [r.text for r in spark.read.parquet(f"{odd_dir}/documents.parquet").select("text").collect()] + ODD_TEXTS
-    pieces = queries.document_pieces(rows(spark, texts), tokenizer_file)
+    pieces = queries.document_pieces(rows(spark, texts), tokenizer_file).drop("ids")
     found = packing.pack(pieces, 2048).orderBy("doc_id", "piece").collect()
     tokenizer = Tokenizer.from_file(tokenizer_file)
     expected = []
@@ -212,3 +217,15 @@ def test_importance_sample_of_odd_rows(spark):
     assert importance.sample_by_importance(documents, labels).count() <= len(ODD_TEXTS)
     assert importance.sample_by_importance(documents, labels.where("quality = 1")).count() == len(ODD_TEXTS)
     assert importance.sample_by_importance(documents.limit(0), labels).count() == 0
+
+
+def test_packed_pieces_keep_their_ids(spark):
+    tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = ["a few words to learn from", None, "more words " * 40, "x", "x"]
+    found = queries.packed_with_ids(rows(spark, texts), tokenizer_file, 16).collect()
+    check_layout(found, 16)
+    tokenizer, read = Tokenizer.from_file(tokenizer_file), defaultdict(list)
+    for row in sorted(found, key=lambda r: (r.doc_id, r.piece)):
+        assert len(row.ids) == 4 * row.length
+        read[row.doc_id] += np.frombuffer(row.ids, "<u4").tolist()
+    assert dict(read) == {i: tokenizer.encode(t or "", add_special_tokens=False).ids + [0] for i, t in enumerate(texts)}

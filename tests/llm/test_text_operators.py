@@ -6,6 +6,7 @@ import base64
 import json
 import math
 import os
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -140,6 +141,34 @@ def test_licences_of_small_texts(spark):
     assert found[3].score == 0 and found[0].score == 1
 
 
+def test_licence_texts_with_changes(spark):
+    key, mit = licenses.TEXTS["mit"]
+    texts = [
+        mit, mit.replace("merge", "fuse"), "Note: " + mit.replace("obtaining", "who is now obtaining"), key, mit.replace("deal in", "trade in"),
+        mit.replace("to deal", "x " * 50 + "to deal"), *(body for _, body in licenses.TEXTS.values()), "word " * 30 + mit.upper() + mit,
+    ]
+    found = licenses.scan_licenses(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [("mit" in r.labels) for r in found[:5]] == [True, True, True, False, False]
+    assert [label in r.labels for label, r in zip(licenses.TEXTS, found[6:])] == [True] * 5
+    assert found[-1].labels == ["mit"] and found[-1].n_base == 0 and found[0].score == 1 and found[3].score < 0.5
+    assert licenses.scan_licenses(documents(spark, texts).limit(0)).count() == 0
+
+
+def test_licence_phrases_match_a_plain_search(spark, odd_dir):
+    texts = [r.text for r in spark.read.parquet(f"{odd_dir}/documents.parquet").select("text").collect()] + TEXTS
+    texts += [f"{t or ''} The MIT-License; cc BY.cc by" for t in texts[:20]] + ["mit licence mit license", "\u212a cc by", "mit mit license"]
+    phrases = licenses.PHRASES | {"mit licence": "mit", "k cc": "letter"}
+    found = licenses.scan_licenses(documents(spark, texts), phrases=phrases).orderBy("doc_id").collect()
+    lower = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    for text, row in zip(texts, found, strict=True):
+        words = re.findall(licenses.WORD, (text or "").translate(lower))
+        at = [(i, label) for p, label in phrases.items() for i in range(len(words)) if words[i : i + len(p.split())] == p.split()]
+        starts = [i for i, _ in at]
+        assert (row.n_words, row.n_base, row.first_word, row.last_word, row.base_labels) == (
+            len(words), len(at), min(starts, default=None), max(starts, default=None), sorted({label for _, label in at})
+        )
+
+
 def test_address_rules(spark):
     urls = ["http://A.Example.com/en/1?x=/q", "https://www.example.com/en/", "ftp://x.net/es/", "http://example.com", None,
             "no address", "http://notexample.com/en/#a"]
