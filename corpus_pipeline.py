@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 
 from fundspark.llm.decontaminate import find_contamination
 from fundspark.llm.importance import sample_by_importance
-from fundspark.llm.packing import pack
-from fundspark.llm.queries import SEQUENCE_TOKENS, document_pieces, table
+from fundspark.llm.queries import packed_with_ids, table
 from fundspark.llm.simhash import without_near_duplicates
 
 
@@ -37,9 +36,9 @@ def remove_benchmark_documents(spark: SparkSession, docs: DataFrame, sf_dir: str
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents' token pieces with their training sequence and place in it."""
+    """The documents' token pieces with their ids, training sequence and place in it."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return pack(document_pieces(docs, tokenizer), SEQUENCE_TOKENS)
+    return packed_with_ids(docs, tokenizer)
 
 
 STAGES = [
