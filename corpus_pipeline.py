@@ -1,8 +1,9 @@
 """Prepare a document collection for language-model training.
 
-The stages run one after another, each on all that its predecessor kept: low
-quality goes, one document of each group of near copies stays, documents that
-contain benchmark passages go, and the rest is packed into training sequences.
+The stages run one after another, each on all that its predecessor kept: toxic
+texts and those of low quality go, one document of each group of near copies
+stays, documents that contain benchmark passages go, and the rest is packed into
+training sequences.
 """
 
 from __future__ import annotations
@@ -14,14 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundspark.llm.decontaminate import find_contamination
-from fundspark.llm.importance import sample_by_importance
+from fundspark.llm.importance import holds_word, sample_by_importance, toxic_words
 from fundspark.llm.queries import packed_with_ids, table
 from fundspark.llm.simhash import without_near_duplicates
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the importance sample draws."""
-    return sample_by_importance(docs, table(spark, sf_dir, "labels")).select(docs.columns)
+    """The documents that the importance sample draws, without those that hold a word of toxic texts."""
+    labels = table(spark, sf_dir, "labels")
+    kept = sample_by_importance(docs, labels).select(docs.columns)
+    return kept.where(~holds_word(F.col("text"), toxic_words(docs, labels)))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -4,6 +4,10 @@ Two generative models over hashed word n-grams, one of texts marked as good and
 one of the raw collection, give each document an importance weight: how much
 more likely the good model makes it. Adding Gumbel noise to the weights and
 keeping the largest draws a sample without replacement in proportion to them.
+
+A few insults in good prose hardly change the sum over a text's n-grams. Toxic
+texts are therefore told by the single words that the model of labelled toxic
+texts makes far likelier than that of the others.
 """
 
 from __future__ import annotations
@@ -17,11 +21,14 @@ from pyspark.sql import functions as F
 
 from fundspark.llm.ordering import with_position
 from fundspark.llm.recovery import checkpointed
-from fundspark.llm.words import mixed, runs, span_hashes, text_bytes, text_slices, window_hashes
+from fundspark.llm.words import lowered, mixed, runs, span_hashes, text_bytes, text_slices, window_hashes, word_spans
 
 BUCKETS = 1 << 16
 LABEL_LIMIT = 50_000
 SMOOTHING = 10.0
+TOXIC_SHARE = 0.8
+CLEAN_PRIOR = 2
+MAX_TOXIC_WORDS = 1 << 20
 
 
 def hashed_ngrams(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
@@ -148,3 +155,70 @@ def sample_by_importance(
     last = ranked.where(F.col("position") == size - 1).first()
     kept = documents.withColumn("log_weight", weight).withColumn("sample_key", key)
     return kept.where(F.col("sample_key") >= (-last["_order"] if last else float("inf")))
+
+
+def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Row and hash of every word, with A-Z taken as a-z."""
+    data, offsets = text_bytes(texts)
+    data = lowered(data)
+    starts, ends, row = word_spans(data, offsets)
+    return row, span_hashes(data, starts, ends)
+
+
+def toxic_words(
+    documents: DataFrame,
+    labels: DataFrame,
+    text: str = "text",
+    doc_id: str = "doc_id",
+    toxic: str = "toxic",
+    label_limit: int = LABEL_LIMIT,
+) -> np.ndarray:
+    """Sorted hashes of the words that mark a text as toxic.
+
+    ``labels`` says of some documents whether they are toxic (1) or not (0); at
+    most ``label_limit`` of them, picked by a hash of their id, are used. A word
+    is a mark if at least ``TOXIC_SHARE`` of the labelled texts that hold it are
+    toxic, with ``CLEAN_PRIOR`` more clean ones taken for granted, so that a word
+    of few texts says nothing. The model holds at most ``MAX_TOXIC_WORDS`` words,
+    those of the most toxic texts. Without toxic labels there are none.
+    """
+    known = labels.where(F.col(doc_id).isNotNull() & F.col(toxic).isin(0, 1))
+    known = known.groupBy(doc_id).agg((F.max(toxic) == 1).alias("_toxic"))
+    known = checkpointed(known.orderBy(F.xxhash64(doc_id), doc_id).limit(label_limit))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts, marked = batch.column(0), batch.column(1).to_numpy(zero_copy_only=False)
+            for rows in text_slices(texts):
+                row, word = _hashed_words(texts[rows])
+                order = np.lexsort((row, word))
+                row, word = row[order], word[order]
+                first = np.ones(word.size, bool)
+                first[1:] = (word[1:] != word[:-1]) | (row[1:] != row[:-1])
+                found, place = np.unique(word[first], return_inverse=True)
+                bad = np.bincount(place, weights=marked[rows][row[first]], minlength=found.size)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(found.view(np.int64)), pa.array(np.bincount(place, minlength=found.size)), pa.array(bad.astype(np.int64))],
+                    ["word", "texts", "toxic"],
+                )
+
+    marked = documents.select(doc_id, text).join(F.broadcast(known), doc_id).select(text, "_toxic")
+    counts = marked.mapInArrow(count, "word bigint, texts bigint, toxic bigint")
+    counts = counts.groupBy("word").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
+    marks = counts.where(F.col("toxic") >= TOXIC_SHARE * (F.col("texts") + CLEAN_PRIOR))
+    marks = marks.orderBy(F.desc("toxic"), "word").limit(MAX_TOXIC_WORDS).select("word").toPandas()
+    return np.sort(marks["word"].to_numpy(np.int64).view(np.uint64))
+
+
+def holds_word(text: Column, words: np.ndarray) -> Column:
+    """Whether a text holds any of the hashed ``words``; false for null."""
+
+    @F.arrow_udf("boolean")
+    def holds(texts: pa.Array) -> pa.Array:
+        parts = []
+        for rows in text_slices(texts):
+            row, word = _hashed_words(texts[rows])
+            parts.append(np.bincount(row[np.isin(word, words)], minlength=rows.stop - rows.start) > 0)
+        return pa.array(np.concatenate(parts), pa.bool_())
+
+    return holds(text)
