@@ -97,3 +97,10 @@ def test_calendar_parts(spark):
     df = spark.createDataFrame([(dt.date(2024, 11, 30),), (None,)], "d date")
     got = with_calendar_parts(df, "d", ("year", "month", "quarter")).collect()
     assert [tuple(r) for r in got] == [(dt.date(2024, 11, 30), 2024, 11, 4), (None, None, None, None)]
+
+
+def test_large_csv_tables_come_in_many_files(spark, scratch):
+    root = f"{scratch}/large-csv"
+    version = sinks.write_csv(spark.range(0, 2 * sinks.LINES_A_FILE + 1, 1, 1), root, "numbers")
+    path = sinks.version_path(root, "numbers", version)
+    assert len([f for f in os.listdir(path) if f.endswith(".csv")]) == 3
