@@ -157,3 +157,13 @@ def test_a_stream_batch_writes_only_its_funds(spark, scratch):
     start_clean_nav_stream(spark, landing, state).awaitTermination()
     assert len(_files(f"{state}/clean_nav") - before) == 1
     assert read_clean_nav(spark, state).where("nav_date = '2024-01-05'").count() == 30
+
+
+def test_repeated_lines_do_not_grow_what_the_price_stream_keeps(spark, scratch):
+    run = _run_dir(scratch)
+    landing, state, schema = f"{run}/landing", f"{run}/state", RAW_SCHEMAS["nav_quotes"]
+    for piece in range(2):
+        _land(spark, [(10 * piece + i, "A", "2024-01-02", str(i)) for i in range(1, 9)], schema, landing, piece)
+        start_clean_nav_stream(spark, landing, state).awaitTermination()
+    kept = sinks.read_parts(spark, state, "nav_first_lines", "line_no bigint, nav double")
+    assert [tuple(r) for r in kept.collect()] == [(1, 1.0)]
