@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundspark.functions import strip
 from fundspark.operators.cleaning import TRADE_COLUMNS, clean_transactions
 from fundspark.operators.investors import fund_monthly_net_flows
 from fundspark.sources import sinks
@@ -60,7 +61,7 @@ def start_flow_stream(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         clean = clean_transactions(batch)
-        touched = sinks.touched_parts(clean, fund)
+        touched = sinks.touched_parts(batch, strip("amfi_code"))
         if not log.has(batch_id):
             log.append(new_trades(clean, log.read(TRADE_SCHEMA, touched)), batch_id)
         flows = fund_monthly_net_flows(log.read(TRADE_SCHEMA, touched).drop("_h"))
