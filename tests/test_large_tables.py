@@ -18,6 +18,13 @@ def test_trades_are_dealt_out_before_copies_are_looked_for(spark):
         assert "Exchange" in plan and "Aggregate" not in plan.rpartition("Exchange")[2]
 
 
+def test_more_trades_go_to_more_tasks(spark):
+    rows = [{"investor_id": f"I{i % 150}", "amount_inr": "5"} for i in range(200)]
+    trades = clean_transactions(spark.createDataFrame(rows, RAW_SCHEMAS["investor_trades"]), rows_a_task=10)
+    assert trades.rdd.getNumPartitions() == 20
+    assert trades.count() == 150
+
+
 def test_rates_near_zero_need_no_search_of_all_rates(monkeypatch):
     monkeypatch.setattr(investors, "_XIRR_GRID", None)
     assert investors.xirr_batch([[0, 365]], [[-100.0, 110.0]])[0] == pytest.approx(0.1)
