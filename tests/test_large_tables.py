@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import uuid
 
 import pytest
 
@@ -25,6 +26,15 @@ def test_more_trades_go_to_more_tasks(spark):
     assert trades.count() == 150
 
 
+def test_only_rows_that_share_a_hash_are_compared_whole(spark, scratch):
+    # A null moves no hash on, so ("a", null) and (null, "a") share one without being copies.
+    rows = [(str(i), "x" * 500) for i in range(2000)] + [("a", None), (None, "a"), ("b", "b"), ("b", "b"), (None, None), (None, None)]
+    spark.createDataFrame(rows, "one string, other string").write.parquet(path := f"{scratch}/shared-{uuid.uuid4().hex}")
+    table = spark.read.parquet(path)
+    assert "LeftSemi" in quality.duplicate_rows(table)._jdf.queryExecution().optimizedPlan().toString()
+    assert [quality.duplicate_rows(table, few).first()[0] for few in (0, 10)] == [2, 2]
+
+
 def test_rates_near_zero_need_no_search_of_all_rates(monkeypatch):
     monkeypatch.setattr(investors, "_XIRR_GRID", None)
     assert investors.xirr_batch([[0, 365]], [[-100.0, 110.0]])[0] == pytest.approx(0.1)
