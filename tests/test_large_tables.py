@@ -7,7 +7,7 @@ import uuid
 
 import pytest
 
-from fundspark.operators import analytics, investors, quality
+from fundspark.operators import analytics, investors, portfolios, quality
 from fundspark.operators.cleaning import clean_transactions
 from fundspark.sources.raw import RAW_SCHEMAS
 
@@ -35,6 +35,14 @@ def test_only_rows_that_share_a_hash_are_compared_whole(spark, scratch):
     assert [quality.duplicate_rows(table, few).first()[0] for few in (0, 10)] == [2, 2]
 
 
+def test_positions_are_shuffled_before_they_are_divided_among_sectors(spark):
+    trades = clean_transactions(spark.createDataFrame([], RAW_SCHEMAS["investor_trades"]))
+    prices = spark.createDataFrame([], "amfi_code string, nav_date date, nav double")
+    holdings = spark.createDataFrame([], "amfi_code string, sector string, weight_pct double")
+    plan = portfolios.investor_sector_exposure(trades, prices, holdings)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan.partition("Generate")[0]
+
+
 def test_rates_near_zero_need_no_search_of_all_rates(monkeypatch):
     monkeypatch.setattr(investors, "_XIRR_GRID", None)
     assert investors.xirr_batch([[0, 365]], [[-100.0, 110.0]])[0] == pytest.approx(0.1)
